@@ -8,9 +8,14 @@ reports should publish the star once (see ``shoplens.plans.refresh``).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import analyses, star
+from shoplens.functions.columns import month_start
+from shoplens.operators import (
+    analyses, approx, cleaning, constraints, measures, quality, reports, star,
+)
 from shoplens.sources.store import read_store
 
 
@@ -86,3 +91,217 @@ def page_popularity(spark: SparkSession, path: str) -> DataFrame:
 
 def top_users(spark: SparkSession, path: str) -> DataFrame:
     return analyses.top_users(fact_orders(spark, path))
+
+
+# ---------------------------------------------------------------- checks
+
+def dq_order_links(spark: SparkSession, path: str) -> DataFrame:
+    return quality.dq_order_links(read_store(spark, path))
+
+
+def dq_item_links(spark: SparkSession, path: str) -> DataFrame:
+    return quality.dq_item_links(read_store(spark, path))
+
+
+def dq_pageview_links(spark: SparkSession, path: str) -> DataFrame:
+    return quality.dq_pageview_links(read_store(spark, path))
+
+
+def dq_order_before_session(spark: SparkSession, path: str) -> DataFrame:
+    return quality.dq_order_before_session(read_store(spark, path))
+
+
+def dq_refund_links(spark: SparkSession, path: str) -> DataFrame:
+    return quality.dq_refund_links(read_store(spark, path))
+
+
+def dq_over_refund(spark: SparkSession, path: str) -> DataFrame:
+    return quality.dq_over_refund(read_store(spark, path))
+
+
+def dq_order_item_totals(spark: SparkSession, path: str) -> DataFrame:
+    return quality.dq_order_item_totals(read_store(spark, path))
+
+
+def dq_invalid_amounts(spark: SparkSession, path: str) -> DataFrame:
+    return quality.dq_invalid_amounts(read_store(spark, path))
+
+
+def dq_unnormalized_marketing(spark: SparkSession, path: str) -> DataFrame:
+    return quality.dq_unnormalized_marketing(read_store(spark, path))
+
+
+def dq_blank_descriptions(spark: SparkSession, path: str) -> DataFrame:
+    return quality.dq_blank_descriptions(read_store(spark, path))
+
+
+def table_row_counts(spark: SparkSession, path: str) -> DataFrame:
+    return quality.table_row_counts(read_store(spark, path))
+
+
+def revenue_reconciliation(spark: SparkSession, path: str) -> DataFrame:
+    return quality.revenue_reconciliation(read_store(spark, path))
+
+
+def check_column_constraints(spark: SparkSession, path: str) -> DataFrame:
+    return constraints.check_column_constraints(read_store(spark, path))
+
+
+def check_primary_keys(spark: SparkSession, path: str) -> DataFrame:
+    return constraints.check_primary_keys(read_store(spark, path))
+
+
+def check_foreign_keys(spark: SparkSession, path: str) -> DataFrame:
+    return constraints.check_foreign_keys(read_store(spark, path))
+
+
+def normalize_missing(spark: SparkSession, path: str) -> DataFrame:
+    return cleaning.normalize_missing(read_store(spark, path).sessions)
+
+
+# ---------------------------------------------------------------- measures and labels
+
+def order_measures(spark: SparkSession, path: str) -> DataFrame:
+    return measures.order_measures(
+        fact_orders(spark, path), by=[month_start("order_date").alias("order_month"), "device_type"])
+
+
+def session_measures(spark: SparkSession, path: str) -> DataFrame:
+    return measures.session_measures(
+        fact_sessions(spark, path), by=[month_start("session_date").alias("session_month"),
+                                        "utm_source"])
+
+
+def product_revenue(spark: SparkSession, path: str) -> DataFrame:
+    return measures.product_revenue(
+        fact_order_items(spark, path),
+        by=["product_id", month_start("order_date").alias("order_month")])
+
+
+def refund_measures(spark: SparkSession, path: str) -> DataFrame:
+    return measures.refund_measures(
+        fact_refunds(spark, path),
+        by=[month_start("refund_date").alias("refund_month"), "product_id"])
+
+
+def label_items(spark: SparkSession, path: str) -> DataFrame:
+    return measures.label_items(fact_order_items(spark, path))
+
+
+def label_sessions(spark: SparkSession, path: str) -> DataFrame:
+    return measures.label_sessions(fact_sessions(spark, path))
+
+
+# The report's example slice: calendar year 2023 and product 1.
+SLICE_FROM = dt.date(2023, 1, 1)
+SLICE_TO = dt.date(2023, 12, 31)
+SLICE_PRODUCTS = (1,)
+
+
+def slice_star(spark: SparkSession, path: str) -> DataFrame:
+    sliced = measures.slice_star(star.build_star(read_store(spark, path)),
+                                 date_from=SLICE_FROM, date_to=SLICE_TO,
+                                 product_ids=SLICE_PRODUCTS)
+    return measures.slice_summary(sliced)
+
+
+# ---------------------------------------------------------------- report tables
+
+def summary_kpis(spark: SparkSession, path: str) -> DataFrame:
+    store = read_store(spark, path)
+    return reports.summary_kpis(star.fact_orders(store), star.fact_sessions(store))
+
+
+def sales_by_month(spark: SparkSession, path: str) -> DataFrame:
+    return reports.sales_by_period(fact_orders(spark, path), "month")
+
+
+def sales_by_year(spark: SparkSession, path: str) -> DataFrame:
+    return reports.sales_by_period(fact_orders(spark, path), "year")
+
+
+def traffic_by_month(spark: SparkSession, path: str) -> DataFrame:
+    return reports.traffic_by_period(fact_sessions(spark, path), "month", by=("device_type",))
+
+
+# The full calendar years of the shop's history, pooled for seasonality.
+SEASONALITY_YEARS = (2022, 2023)
+
+
+def seasonality(spark: SparkSession, path: str) -> DataFrame:
+    return reports.seasonality(fact_orders(spark, path), SEASONALITY_YEARS)
+
+
+def device_performance(spark: SparkSession, path: str) -> DataFrame:
+    return reports.device_performance(fact_sessions(spark, path))
+
+
+def product_scorecard(spark: SparkSession, path: str) -> DataFrame:
+    store = read_store(spark, path)
+    return reports.product_scorecard(star.fact_order_items(store), store.products)
+
+
+def product_trend(spark: SparkSession, path: str) -> DataFrame:
+    return reports.product_trend(fact_order_items(spark, path), "month")
+
+
+def item_type_mix(spark: SparkSession, path: str) -> DataFrame:
+    return reports.item_type_mix(fact_order_items(spark, path))
+
+
+def basket_size(spark: SparkSession, path: str) -> DataFrame:
+    return reports.basket_size(fact_orders(spark, path), "month")
+
+
+def marketing_scorecard(spark: SparkSession, path: str) -> DataFrame:
+    return reports.marketing_scorecard(fact_sessions(spark, path), by=("traffic_source",))
+
+
+def campaign_scorecard(spark: SparkSession, path: str) -> DataFrame:
+    return reports.marketing_scorecard(fact_sessions(spark, path),
+                                       by=("traffic_source", "campaign"))
+
+
+def visitor_type_scorecard(spark: SparkSession, path: str) -> DataFrame:
+    return reports.marketing_scorecard(fact_sessions(spark, path), by=("visitor_type",))
+
+
+def landing_page_device_mix(spark: SparkSession, path: str) -> DataFrame:
+    return reports.landing_page_device_mix(fact_sessions(spark, path))
+
+
+def untagged_traffic_split(spark: SparkSession, path: str) -> DataFrame:
+    return reports.untagged_traffic_split(
+        cleaning.normalize_missing(read_store(spark, path).sessions))
+
+
+def refund_scorecard(spark: SparkSession, path: str) -> DataFrame:
+    store = read_store(spark, path)
+    return reports.refund_scorecard(star.fact_order_items(store), store.products)
+
+
+def refund_rate_by_sale_month(spark: SparkSession, path: str) -> DataFrame:
+    return reports.refund_rate_by_sale_period(fact_order_items(spark, path), "month")
+
+
+def refunds_by_refund_month(spark: SparkSession, path: str) -> DataFrame:
+    return reports.refunds_by_refund_period(fact_refunds(spark, path), "month",
+                                            by=("product_id",))
+
+
+def channel_device_yearly_conversion(spark: SparkSession, path: str) -> DataFrame:
+    return reports.channel_device_yearly_conversion(fact_sessions(spark, path))
+
+
+# ---------------------------------------------------------------- approximate variants
+
+def approx_users_by_month(spark: SparkSession, path: str) -> DataFrame:
+    return approx.approx_users_by_month(read_store(spark, path).sessions)
+
+
+def order_value_quantiles(spark: SparkSession, path: str) -> DataFrame:
+    return approx.order_value_quantiles(fact_orders(spark, path))
+
+
+def approx_page_reach(spark: SparkSession, path: str) -> DataFrame:
+    return approx.approx_page_reach(read_store(spark, path).pageviews)
