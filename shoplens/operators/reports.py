@@ -16,11 +16,8 @@ from shoplens.functions.joins import broadcast_if_small
 from shoplens.operators.measures import item_type, with_session_labels
 from shoplens.schemas import MONEY_SUM
 
-ONE = F.lit(1)
-
-
 def _count() -> Column:
-    return F.count(ONE)
+    return F.count(F.lit(1))
 
 
 def _fold(*parts: DataFrame) -> DataFrame:
