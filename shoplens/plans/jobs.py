@@ -16,7 +16,12 @@ from shoplens.functions.columns import month_start
 from shoplens.operators import (
     analyses, approx, cleaning, constraints, measures, quality, reports, star,
 )
+from shoplens.plans import publish, refresh
+from shoplens.plans.workspace import shared_dir, source_key
+from shoplens.schemas import ORDERS, PAGEVIEWS, RAW_LINES, SCHEMAS
+from shoplens.sources import delivery, loader
 from shoplens.sources.store import read_store
+from shoplens.streaming import rollups
 
 
 def fact_orders(spark: SparkSession, path: str) -> DataFrame:
@@ -305,3 +310,108 @@ def order_value_quantiles(spark: SparkSession, path: str) -> DataFrame:
 
 def approx_page_reach(spark: SparkSession, path: str) -> DataFrame:
     return approx.approx_page_reach(read_store(spark, path).pageviews)
+
+
+# ---------------------------------------------------------------- quality gate
+
+def quality_report(spark: SparkSession, path: str) -> DataFrame:
+    """The ten-check report, kept on shared storage before the gate decides.
+
+    Raises ``QualityGateError`` naming the failing checks and where the report
+    was kept when any check fails.
+    """
+    target = shared_dir(spark, "quality", source_key(path))
+    publish.publish(spark, {"quality_report": quality.quality_report(read_store(spark, path))},
+                    target)
+    report = publish.read_published(spark, target)["quality_report"]
+    quality.enforce_quality_gate(report, target)
+    return report
+
+
+# ---------------------------------------------------------------- delivery and load
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(f"{path.rstrip('/')}/{RAW_LINES}.parquet")
+
+
+def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
+    return delivery.read_raw_csv(_lines(spark, path))
+
+
+def csv_cast_failures(spark: SparkSession, path: str) -> DataFrame:
+    return delivery.csv_cast_failures(_lines(spark, path))
+
+
+def csv_products(spark: SparkSession, path: str) -> DataFrame:
+    return delivery.csv_products(_lines(spark, path))
+
+
+def csv_sessions(spark: SparkSession, path: str) -> DataFrame:
+    return delivery.csv_sessions(_lines(spark, path))
+
+
+def csv_pageviews(spark: SparkSession, path: str) -> DataFrame:
+    return delivery.csv_pageviews(_lines(spark, path))
+
+
+def csv_orders(spark: SparkSession, path: str) -> DataFrame:
+    return delivery.csv_orders(_lines(spark, path))
+
+
+def csv_order_items(spark: SparkSession, path: str) -> DataFrame:
+    return delivery.csv_order_items(_lines(spark, path))
+
+
+def csv_refunds(spark: SparkSession, path: str) -> DataFrame:
+    return delivery.csv_refunds(_lines(spark, path))
+
+
+def load_tables(spark: SparkSession, path: str) -> DataFrame:
+    """Load the delivery under ``path`` into a store on shared storage, all or nothing."""
+    target = shared_dir(spark, "store", source_key(path))
+    return loader.load_tables(spark, _lines(spark, path), target)
+
+
+# ---------------------------------------------------------------- refresh chains
+
+def register_star(spark: SparkSession, path: str) -> DataFrame:
+    target = shared_dir(spark, "star", source_key(path))
+    return refresh.register_star(spark, read_store(spark, path), target)
+
+
+def refresh_reports(spark: SparkSession, path: str) -> DataFrame:
+    store = read_store(spark, path)
+    star_target = shared_dir(spark, "star", source_key(path))
+    refresh.register_star(spark, store, star_target)
+    return refresh.refresh_reports(spark, store, star_target,
+                                   shared_dir(spark, "reports", source_key(path)))
+
+
+def end_to_end_refresh(spark: SparkSession, path: str) -> DataFrame:
+    target = shared_dir(spark, "refresh", source_key(path))
+    return refresh.end_to_end_refresh(spark, _lines(spark, path), target)
+
+
+# ---------------------------------------------------------------- streaming
+
+def _stream_dirs(spark: SparkSession, name: str, path: str) -> tuple[str, str]:
+    base = shared_dir(spark, "streaming", name, source_key(path))
+    return f"{base}/output", f"{base}/checkpoint"
+
+
+def streaming_session_rollup(spark: SparkSession, path: str) -> DataFrame:
+    """Stream the pageviews table through the session rollup and return its current state."""
+    output, checkpoint = _stream_dirs(spark, "session_rollup", path)
+    source = rollups.stream_table(spark, f"{path.rstrip('/')}/{PAGEVIEWS}.parquet",
+                                  SCHEMAS[PAGEVIEWS])
+    rollups.run_rollup(rollups.session_rollup(source), output, checkpoint)
+    return rollups.current_rollup(spark, output, ["website_session_id"],
+                                  rollups.SESSION_ROLLUP_SCHEMA)
+
+
+def streaming_daily_sales(spark: SparkSession, path: str) -> DataFrame:
+    """Stream the orders table through the daily sales rollup and return its current state."""
+    output, checkpoint = _stream_dirs(spark, "daily_sales", path)
+    source = rollups.stream_table(spark, f"{path.rstrip('/')}/{ORDERS}.parquet", SCHEMAS[ORDERS])
+    rollups.run_rollup(rollups.daily_sales(source), output, checkpoint)
+    return rollups.current_rollup(spark, output, ["order_date"], rollups.DAILY_SALES_SCHEMA)
