@@ -1,8 +1,11 @@
 """Approximate variants for cheap monitoring at scale.
 
-Distinct counts use HyperLogLog++ sketches and quantiles use a
-Greenwald-Khanna summary; both are merged from per-task partial states, so
-no group's rows are ever gathered in one place.
+Distinct counts use HyperLogLog sketches (the DataSketches implementation
+built into Spark) and quantiles a Greenwald-Khanna summary; both are merged
+from per-task partial states, so no group's rows are gathered in one place.
+A DataSketches sketch keeps a small group as a short list of hashed coupons,
+which is nearly exact and takes memory in proportion to the group, and
+switches to 2^lg_k registers only as the group grows.
 """
 
 from __future__ import annotations
@@ -12,20 +15,25 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.columns import month_start
 
-# Relative standard deviation asked of the distinct-count sketch. At 0.5% a
-# 2% error is four standard deviations away; the sketch then holds 2^16
-# six-bit registers (about 48 KiB) per group.
-DISTINCT_RSD = 0.005
+# Log2 of the sketch's register count. At 16 the relative standard error of a
+# large group is about 0.4%, so a 2% error is five standard deviations away; a
+# full sketch then takes about 32 KiB, a small group far less.
+SKETCH_LG_K = 16
 
 # Rank accuracy of the quantile summary: error at most 1/accuracy of the rows.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_users_by_month(sessions: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def distinct_estimate(c: str, lg_k: int = SKETCH_LG_K):
+    """Estimated number of distinct values of ``c`` in a group, as a double."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double")
+
+
+def approx_users_by_month(sessions: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Exact sessions and estimated distinct users per session month."""
     return (sessions.groupBy(month_start(F.to_date("created_at")).alias("session_month"))
             .agg(F.count(F.lit(1)).alias("sessions"),
-                 F.approx_count_distinct("user_id", rsd).cast("double").alias("users_estimate"))
+                 distinct_estimate("user_id", lg_k).alias("users_estimate"))
             .orderBy("session_month"))
 
 
@@ -45,7 +53,7 @@ def order_value_quantiles(fact_orders: DataFrame, accuracy: int = QUANTILE_ACCUR
             .orderBy("order_year"))
 
 
-def approx_page_reach(pageviews: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_page_reach(pageviews: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Exact distinct pageviews and estimated distinct sessions per URL.
 
     Copies of a pageview share its id, so one shuffle by id removes them;
@@ -56,6 +64,5 @@ def approx_page_reach(pageviews: DataFrame, rsd: float = DISTINCT_RSD) -> DataFr
                       .dropDuplicates(["website_pageview_id"]))
     return (distinct_views.groupBy("pageview_url")
             .agg(F.count(F.lit(1)).alias("pageviews"),
-                 F.approx_count_distinct("website_session_id", rsd).cast("double")
-                 .alias("sessions_estimate"))
+                 distinct_estimate("website_session_id", lg_k).alias("sessions_estimate"))
             .orderBy(F.desc("pageviews"), "pageview_url"))
