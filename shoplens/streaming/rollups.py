@@ -42,14 +42,17 @@ def daily_sales(orders: DataFrame) -> DataFrame:
 
 def stream_table(spark: SparkSession, path: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A Parquet table as a stream: a folder of files, or a single file within its folder."""
+    """A Parquet table as a stream: a folder of files, a glob, or a single file.
+
+    New files appearing in the folder later are picked up by the next run.
+    """
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if fs.getFileStatus(p).isDirectory():
+    if any(c in path for c in "*?[{") or fs.getFileStatus(p).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
 
