@@ -289,3 +289,24 @@ def channel_device_yearly_conversion(fact_sessions: DataFrame) -> DataFrame:
                  pct(F.sum("is_converted"), _count()).alias("conversion_pct"))
             .orderBy("session_year", "traffic_source", "campaign", "device_type"))
 
+
+
+def product_margin_by_period(fact_order_items: DataFrame, products: DataFrame,
+                             grain: str = "year") -> DataFrame:
+    """Gross margin per product and sale period, to follow margins as the mix changes.
+
+    Items are aggregated per (product, period) first; names are attached to
+    that small result. The margin is 100 * (gross - cogs) / gross, null at
+    zero gross.
+    """
+    per = (fact_order_items.groupBy("product_id",
+                                    F.trunc("order_date", grain).alias(f"order_{grain}"))
+           .agg(F.count(F.lit(1)).alias("items_sold"),
+                money_sum("gross_revenue_usd").alias("gross_revenue_usd"),
+                money_sum("cogs_usd").alias("cogs_usd")))
+    return (per.join(_product_names(products), "product_id", "left")
+            .select("product_id", "product_name", f"order_{grain}", "items_sold",
+                    "gross_revenue_usd", "cogs_usd",
+                    pct(F.col("gross_revenue_usd") - F.col("cogs_usd"), "gross_revenue_usd")
+                    .alias("gross_margin_pct"))
+            .orderBy("product_id", f"order_{grain}"))

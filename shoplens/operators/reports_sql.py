@@ -175,3 +175,14 @@ SELECT CAST(year(session_date) AS INTEGER) AS session_year,
        {pct('SUM(is_converted)', 'COUNT(*)')} AS conversion_pct
 FROM fact_sessions GROUP BY 1, 2, 3, 4
 """, "fact_sessions")
+
+PRODUCT_MARGIN_BY_YEAR = with_star(f"""
+SELECT a.product_id, p.product_name, a.order_year, a.items_sold, a.gross_revenue_usd,
+       a.cogs_usd, {pct('a.gross_revenue_usd - a.cogs_usd', 'a.gross_revenue_usd')}
+         AS gross_margin_pct
+FROM (SELECT product_id, CAST(date_trunc('year', order_date) AS DATE) AS order_year,
+             COUNT(*) AS items_sold, {money('SUM(gross_revenue_usd)')} AS gross_revenue_usd,
+             {money('SUM(cogs_usd)')} AS cogs_usd
+      FROM fact_order_items GROUP BY 1, 2) a
+LEFT JOIN products p ON p.product_id = a.product_id
+""", "fact_order_items")

@@ -294,6 +294,11 @@ def refunds_by_refund_month(spark: SparkSession, path: str) -> DataFrame:
                                             by=("product_id",))
 
 
+def product_margin_by_year(spark: SparkSession, path: str) -> DataFrame:
+    store = read_store(spark, path)
+    return reports.product_margin_by_period(star.fact_order_items(store), store.products, "year")
+
+
 def channel_device_yearly_conversion(spark: SparkSession, path: str) -> DataFrame:
     return reports.channel_device_yearly_conversion(fact_sessions(spark, path))
 
