@@ -21,3 +21,34 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+# A key holding more child rows than this is joined apart from the others.
+HOT_KEY_ROWS = 1_000_000
+
+
+def join_unique_parent(child: DataFrame, parent: DataFrame, key: str, how: str = "left",
+                       hot_rows: int = HOT_KEY_ROWS,
+                       max_hot_keys: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join rows of ``child`` to a ``parent`` holding at most one row per ``key``.
+
+    Keys with more than ``hot_rows`` child rows (one busy session, say) would
+    put all their rows in one task of a shuffle join. They are found with one
+    aggregation over the child's key, which reduces each key to a count per
+    task before it is shuffled. Their child rows then meet a broadcast of just
+    their parent rows, in whatever task they already are, while every other
+    row takes a normal shuffle join. There are at most rows / hot_rows hot
+    keys, and their number is checked before they are broadcast; beyond the
+    bound the plain join is planned. ``how`` is ``inner`` or ``left``.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("how must be 'inner' or 'left'")
+    hot = (child.where(F.col(key).isNotNull()).groupBy(key).count()
+           .where(F.col("count") > hot_rows).select(key))
+    if hot.limit(max_hot_keys + 1).count() > max_hot_keys:
+        return child.join(parent, key, how)
+    hot = F.broadcast(hot)
+    hot_parents = F.broadcast(parent.join(hot, key, "left_semi"))
+    hot_part = child.join(hot, key, "left_semi").join(hot_parents, key, how)
+    cold_part = child.join(hot, key, "left_anti").join(parent, key, how)
+    return hot_part.unionByName(cold_part)
