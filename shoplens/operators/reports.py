@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import count_true, growth_pct, money_sum, pct, ratio
-from shoplens.functions.joins import broadcast_if_small
 from shoplens.operators.measures import item_type, with_session_labels
 from shoplens.schemas import MONEY_SUM
 
@@ -139,7 +138,8 @@ def device_performance(fact_sessions: DataFrame) -> DataFrame:
 
 
 def _product_names(products: DataFrame) -> DataFrame:
-    return broadcast_if_small(products.select("product_id", "product_name"))
+    """Names to attach to a per-product aggregate; both sides hold one row per product."""
+    return products.select("product_id", "product_name")
 
 
 def product_scorecard(fact_order_items: DataFrame, products: DataFrame) -> DataFrame:

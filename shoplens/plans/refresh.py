@@ -102,9 +102,7 @@ def refresh_reports(spark: SparkSession, store: Store, star_target: str,
         publish.publish(spark, build_star(store), star_target)
         star = publish.read_published(spark, star_target)
     star = dict(star, order_items=store.items)
-    built = {name: make() for name, make in
-             report_tables(star, store.products, store.sessions).items()}
-    publish.publish(spark, built, reports_target)
+    publish.publish(spark, report_tables(star, store.products, store.sessions), reports_target)
     published = publish.read_published(spark, reports_target)
     register_views(published)
     return _counts(published, "output_name")
