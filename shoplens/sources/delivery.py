@@ -21,7 +21,6 @@ where an empty field or a missing marker (``NULL``, ``\\N``) becomes null.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +29,7 @@ from pyspark.sql import types as T
 from shoplens.functions.columns import nullify_marker
 from shoplens.functions.joins import broadcast_if_small
 from shoplens.schemas import (
-    DELIVERY_TABLES, DELIVERY_TO_STORE, MARKETING_COLUMNS, SCHEMAS, columns,
+    DELIVERY_TABLES, DELIVERY_TO_STORE, MARKETING_COLUMNS, SCHEMAS,
 )
 
 # One CSV field preceded by its comma: a quoted field (quotes doubled inside)
@@ -107,7 +106,7 @@ def _cast_rule(field: T.StructField, text: Column) -> tuple[Column, Column]:
 
 def _fields_of(table: str) -> list[tuple[T.StructField, Column]]:
     """Each declared column of ``table`` with the text of its field, by position."""
-    return [(f, F.col("fields")[i]) for i, f in enumerate(SCHEMAS[table].fields)]
+    return [(f, F.get(F.col("fields"), i)) for i, f in enumerate(SCHEMAS[table].fields)]
 
 
 def _failure_column(table: str) -> Column:
