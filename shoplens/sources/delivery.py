@@ -22,7 +22,7 @@ where an empty field or a missing marker (``NULL``, ``\\N``) becomes null.
 from __future__ import annotations
 
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -184,3 +184,40 @@ def csv_order_items(lines: DataFrame) -> DataFrame:
 def csv_refunds(lines: DataFrame) -> DataFrame:
     return typed_rows(lines, "order_item_refunds")
 
+
+
+def read_delivery_files(spark, path: str) -> DataFrame:
+    """Read a delivery of CSV files under ``path`` as lines ``(file_name, line_no, line)``.
+
+    ``file_name`` is the path below ``path`` (``products.csv``,
+    ``orders/orders-0001.csv``); lines keep a trailing carriage return, as
+    delivered. Files are split and read in parallel like any text source.
+    Line numbers are assigned without bringing a file into one task: each
+    block of a file is read by one task in order, so a line's number is the
+    number of lines in earlier blocks of its file plus its position in its
+    block. Only the per-block counts, one row per block, are combined.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    marker = fs.makeQualified(root).toUri().getPath().rstrip("/") + "/"
+    text = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
+            .text(path)
+            .select(F.col("value").alias("line"),
+                    F.col("_metadata.file_path").alias("file_path"),
+                    F.col("_metadata.file_block_start").alias("block_start"),
+                    F.monotonically_increasing_id().alias("pos")))
+    blocks = (text.groupBy("file_path", "block_start")
+              .agg(F.count(F.lit(1)).alias("lines"), F.min("pos").alias("first_pos")))
+    earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(
+        Window.unboundedPreceding, -1)
+    blocks = (blocks.withColumn("lines_before",
+                                F.coalesce(F.sum("lines").over(earlier), F.lit(0)))
+              .drop("lines"))
+    numbered = text.join(broadcast_if_small(blocks), ["file_path", "block_start"])
+    start = F.locate(marker, F.col("file_path")) + F.lit(len(marker))
+    return numbered.select(
+        F.substr(F.col("file_path"), start).alias("file_name"),
+        (F.col("lines_before") + F.col("pos") - F.col("first_pos") + 1).cast("int")
+        .alias("line_no"),
+        "line")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -174,3 +175,37 @@ def test_given_delivery_is_refused_for_its_bad_lines(spark, scratch):
         loader.load_tables(spark, lines, scratch)
     assert err.value.total > 0
     assert publish.current_version(spark, scratch) is None
+
+
+def test_delivery_files_read_as_numbered_lines(spark, scratch):
+    lines = delivery_lines()
+    for _, name, _, _ in lines:
+        os.makedirs(os.path.dirname(f"{scratch}/delivery/{name}"), exist_ok=True)
+    by_file: dict[str, list[str]] = {}
+    for _, name, no, line in sorted(lines, key=lambda r: (r[1], r[2])):
+        by_file.setdefault(name, []).append(line)
+    for name, ls in by_file.items():
+        with open(f"{scratch}/delivery/{name}", "w", newline="") as fh:
+            fh.write("\n".join(ls) + "\n")
+    got = delivery.read_delivery_files(spark, f"{scratch}/delivery")
+    assert_same_rows(got.collect(), [(n, no, line) for _, n, no, line in lines])
+    counts = {r.table_name: r.row_count for r in loader.load_tables(spark, got, f"{scratch}/store")
+              .collect()}
+    assert counts["website_pageviews"] == 6 and counts["orders"] == 3
+
+
+def test_line_numbers_span_file_blocks(spark, scratch):
+    os.makedirs(f"{scratch}/big/website_pageviews")
+    rows = [f"{i},2020-01-01 00:00:00,1,/page-{i}" for i in range(1, 40001)]
+    with open(f"{scratch}/big/website_pageviews/part-0.csv", "w") as fh:
+        fh.write("website_pageview_id,created_at,website_session_id,pageview_url\n")
+        fh.write("\n".join(rows) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        got = delivery.read_delivery_files(spark, f"{scratch}/big")
+        assert got.rdd.getNumPartitions() > 1
+        bad = got.where(F.col("line_no") > 1).where(
+            F.split("line", ",")[0].cast("int") != F.col("line_no") - 1).count()
+        assert bad == 0 and got.count() == 40001
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
