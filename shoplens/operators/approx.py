@@ -56,12 +56,13 @@ def order_value_quantiles(fact_orders: DataFrame, accuracy: int = QUANTILE_ACCUR
 def approx_page_reach(pageviews: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Exact distinct pageviews and estimated distinct sessions per URL.
 
-    Copies of a pageview share its id, so one shuffle by id removes them;
-    the per-URL counts and sketches are then built from per-task partial
-    states without a second pass over (URL, session) pairs.
+    Copies of a pageview are exact, so one hash de-duplication of (id, URL,
+    session) removes them; the per-URL counts and sketches are then built
+    from per-task partial states without a second pass over (URL, session)
+    pairs.
     """
     distinct_views = (pageviews.select("website_pageview_id", "pageview_url", "website_session_id")
-                      .dropDuplicates(["website_pageview_id"]))
+                      .distinct())
     return (distinct_views.groupBy("pageview_url")
             .agg(F.count(F.lit(1)).alias("pageviews"),
                  distinct_estimate("website_session_id", lg_k).alias("sessions_estimate"))

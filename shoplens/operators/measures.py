@@ -108,6 +108,15 @@ SLICE_PRODUCT = ("fact_order_items", "fact_refunds")
 SLICE_USER = ("fact_orders", "fact_order_items", "fact_refunds", "fact_sessions")
 
 
+def _keep(fact: DataFrame, col: str, keys) -> DataFrame:
+    """Rows of ``fact`` whose ``col`` is among ``keys``: a list, or a DataFrame holding ``col``."""
+    if keys is None:
+        return fact
+    if isinstance(keys, DataFrame):
+        return fact.join(keys.select(col), col, "left_semi").select(*fact.columns)
+    return fact.where(F.col(col).isin(list(keys)))
+
+
 def slice_star(star: dict[str, DataFrame], date_from: dt.date | None = None,
                date_to: dt.date | None = None, product_ids=None, user_ids=None,
                session_filter: Column | None = None) -> dict[str, DataFrame]:
@@ -117,7 +126,10 @@ def slice_star(star: dict[str, DataFrame], date_from: dt.date | None = None,
     sale date, refunds on the refund date, sessions on the session date,
     pageviews not at all). A product filter reaches only items and refunds; a
     user filter every fact but pageviews; a session filter (UTM, device)
-    only sessions. Slicing built facts keeps both refund clocks intact.
+    only sessions. Product and user filters are a list of ids or a DataFrame
+    of them, such as ``dim_user`` filtered by a predicate; a DataFrame is
+    applied as a semi-join, so a large selection never passes through the
+    driver. Slicing built facts keeps both refund clocks intact.
     """
     out = dict(star)
     for name, fact in star.items():
@@ -129,10 +141,10 @@ def slice_star(star: dict[str, DataFrame], date_from: dt.date | None = None,
                 fact = fact.where(d >= F.lit(date_from))
             if date_to is not None:
                 fact = fact.where(d <= F.lit(date_to))
-        if product_ids is not None and name in SLICE_PRODUCT:
-            fact = fact.where(F.col("product_id").isin(list(product_ids)))
-        if user_ids is not None and name in SLICE_USER:
-            fact = fact.where(F.col("user_id").isin(list(user_ids)))
+        if name in SLICE_PRODUCT:
+            fact = _keep(fact, "product_id", product_ids)
+        if name in SLICE_USER:
+            fact = _keep(fact, "user_id", user_ids)
         if session_filter is not None and name == "fact_sessions":
             fact = fact.where(session_filter)
         out[name] = fact

@@ -139,3 +139,14 @@ def test_slice_user_and_session_filters(facts):
                                    "fact_sessions", "fact_pageviews")] == [2, 2, 1, 1, 6]
     m = measures.slice_star(facts, session_filter=F.col("device_type") == "mobile")
     assert m["fact_sessions"].count() == 2 and m["fact_orders"].count() == 3
+
+
+def test_slice_by_dimension_predicate_equals_id_list(facts):
+    from pyspark.sql import functions as F
+    first_seen_feb = facts["dim_user"].where(F.month("first_observed_session_at") == 2)
+    by_frame = measures.slice_star(facts, user_ids=first_seen_feb)
+    by_list = measures.slice_star(facts, user_ids=[11])
+    for name in ("fact_orders", "fact_order_items", "fact_refunds", "fact_sessions"):
+        assert sorted(by_frame[name].collect()) == sorted(by_list[name].collect())
+    alpha = facts["dim_product"].where(F.col("product_name") == "Alpha")
+    assert measures.slice_star(facts, product_ids=alpha)["fact_refunds"].count() == 3
