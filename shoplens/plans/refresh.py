@@ -36,13 +36,27 @@ def register_views(tables: dict[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
+# The date each published table is sliced by. Sorting within each task's
+# output (no shuffle) gives every Parquet row group a narrow date range, so
+# date filters pushed to the scan skip row groups.
+SLICE_DATES = {"dim_date": "calendar_date", "fact_orders": "order_date",
+               "fact_order_items": "order_date", "fact_refunds": "refund_date",
+               "fact_sessions": "session_date", "fact_pageviews": "pageview_date"}
+
+
+def publishable_star(store: Store) -> dict[str, DataFrame]:
+    """The star tables, each laid out by its slicing date within its files."""
+    return {name: df.sortWithinPartitions(SLICE_DATES[name]) if name in SLICE_DATES else df
+            for name, df in build_star(store).items()}
+
+
 def register_star(spark: SparkSession, store: Store, target: str) -> DataFrame:
     """Publish the three dimensions and five facts under ``target`` and name them for SQL.
 
     A rerun publishes a new version that replaces the old one; rows are never
     appended. Returns ``(view_name, row_count)`` for the eight tables.
     """
-    publish.publish(spark, build_star(store), target)
+    publish.publish(spark, publishable_star(store), target)
     star = publish.read_published(spark, target)
     register_views(star)
     return _counts({n: star[n] for n in STAR_VIEWS}, "view_name")
@@ -99,7 +113,7 @@ def refresh_reports(spark: SparkSession, store: Store, star_target: str,
     """
     star = publish.read_published(spark, star_target)
     if star is None:
-        publish.publish(spark, build_star(store), star_target)
+        publish.publish(spark, publishable_star(store), star_target)
         star = publish.read_published(spark, star_target)
     star = dict(star, order_items=store.items)
     publish.publish(spark, report_tables(star, store.products, store.sessions), reports_target)
