@@ -310,3 +310,30 @@ def product_margin_by_period(fact_order_items: DataFrame, products: DataFrame,
                     pct(F.col("gross_revenue_usd") - F.col("cogs_usd"), "gross_revenue_usd")
                     .alias("gross_margin_pct"))
             .orderBy("product_id", f"order_{grain}"))
+
+
+# A sale month is a refund spike when its refund rate is at least this many
+# times the product's rate over all its other months.
+SPIKE_FACTOR = 2.0
+
+
+def refund_spike_months(fact_order_items: DataFrame, factor: float = SPIKE_FACTOR) -> DataFrame:
+    """Per product and sale month: refund rate against the product's rate in all other months.
+
+    ``baseline_rate_pct`` leaves the month itself out, so one bad month does
+    not hide inside its own baseline. ``is_spike`` marks months whose rate is
+    at least ``factor`` times the baseline (a zero baseline never spikes).
+    The per-product totals are a window over that product's monthly rows.
+    """
+    monthly = (fact_order_items.groupBy("product_id", F.trunc("order_date", "month")
+                                        .alias("order_month"))
+               .agg(F.count(F.lit(1)).alias("items_sold"),
+                    F.sum("is_refunded").cast("bigint").alias("refunded_items")))
+    product = Window.partitionBy("product_id")
+    other_items = F.sum("items_sold").over(product) - F.col("items_sold")
+    other_refunded = F.sum("refunded_items").over(product) - F.col("refunded_items")
+    return (monthly.withColumn("refund_rate_pct", pct("refunded_items", "items_sold"))
+            .withColumn("baseline_rate_pct", pct(other_refunded, other_items))
+            .withColumn("rate_ratio", ratio("refund_rate_pct", "baseline_rate_pct"))
+            .withColumn("is_spike", F.coalesce(F.col("rate_ratio") >= factor, F.lit(False)))
+            .orderBy("product_id", "order_month"))

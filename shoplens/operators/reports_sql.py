@@ -186,3 +186,16 @@ FROM (SELECT product_id, CAST(date_trunc('year', order_date) AS DATE) AS order_y
       FROM fact_order_items GROUP BY 1, 2) a
 LEFT JOIN products p ON p.product_id = a.product_id
 """, "fact_order_items")
+
+REFUND_SPIKE_MONTHS = with_star(f"""
+SELECT product_id, order_month, items_sold, refunded_items, refund_rate_pct, baseline_rate_pct,
+       {ratio('refund_rate_pct', 'baseline_rate_pct')} AS rate_ratio,
+       COALESCE({ratio('refund_rate_pct', 'baseline_rate_pct')} >= 2.0, FALSE) AS is_spike
+FROM (SELECT *, {pct('refunded_items', 'items_sold')} AS refund_rate_pct,
+             {pct('SUM(refunded_items) OVER p - refunded_items',
+                  'SUM(items_sold) OVER p - items_sold')} AS baseline_rate_pct
+      FROM (SELECT product_id, CAST(date_trunc('month', order_date) AS DATE) AS order_month,
+                   COUNT(*) AS items_sold, CAST(SUM(is_refunded) AS BIGINT) AS refunded_items
+            FROM fact_order_items GROUP BY 1, 2)
+      WINDOW p AS (PARTITION BY product_id))
+""", "fact_order_items")

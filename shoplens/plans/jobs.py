@@ -289,6 +289,10 @@ def refund_rate_by_sale_month(spark: SparkSession, path: str) -> DataFrame:
     return reports.refund_rate_by_sale_period(fact_order_items(spark, path), "month")
 
 
+def refund_spike_months(spark: SparkSession, path: str) -> DataFrame:
+    return reports.refund_spike_months(fact_order_items(spark, path))
+
+
 def refunds_by_refund_month(spark: SparkSession, path: str) -> DataFrame:
     return reports.refunds_by_refund_period(fact_refunds(spark, path), "month",
                                             by=("product_id",))
