@@ -18,7 +18,7 @@ from shoplens.operators import (
 )
 from shoplens.plans import publish, refresh
 from shoplens.plans.workspace import shared_dir, source_key
-from shoplens.schemas import ORDERS, PAGEVIEWS, RAW_LINES, SCHEMAS
+from shoplens.schemas import ORDERS, PAGEVIEWS, RAW_LINES, RAW_LINES_SCHEMA, SCHEMAS
 from shoplens.sources import delivery, loader
 from shoplens.sources.store import read_store
 from shoplens.streaming import rollups
@@ -340,7 +340,7 @@ def quality_report(spark: SparkSession, path: str) -> DataFrame:
 # ---------------------------------------------------------------- delivery and load
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(f"{path.rstrip('/')}/{RAW_LINES}.parquet")
+    return spark.read.schema(RAW_LINES_SCHEMA).parquet(f"{path.rstrip('/')}/{RAW_LINES}.parquet")
 
 
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -403,6 +403,11 @@ def end_to_end_refresh(spark: SparkSession, path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streaming
 
+# Files taken per micro-batch: a backlog is worked off in bounded batches,
+# each updating the rollup's state, rather than in one batch of everything.
+STREAM_FILES_PER_BATCH = 256
+
+
 def _stream_dirs(spark: SparkSession, name: str, path: str) -> tuple[str, str]:
     base = shared_dir(spark, "streaming", name, source_key(path))
     return f"{base}/output", f"{base}/checkpoint"
@@ -412,7 +417,7 @@ def streaming_session_rollup(spark: SparkSession, path: str) -> DataFrame:
     """Stream the pageviews table through the session rollup and return its current state."""
     output, checkpoint = _stream_dirs(spark, "session_rollup", path)
     source = rollups.stream_table(spark, f"{path.rstrip('/')}/{PAGEVIEWS}.parquet",
-                                  SCHEMAS[PAGEVIEWS])
+                                  SCHEMAS[PAGEVIEWS], STREAM_FILES_PER_BATCH)
     rollups.run_rollup(rollups.session_rollup(source), output, checkpoint)
     return rollups.current_rollup(spark, output, ["website_session_id"],
                                   rollups.SESSION_ROLLUP_SCHEMA)
@@ -421,6 +426,7 @@ def streaming_session_rollup(spark: SparkSession, path: str) -> DataFrame:
 def streaming_daily_sales(spark: SparkSession, path: str) -> DataFrame:
     """Stream the orders table through the daily sales rollup and return its current state."""
     output, checkpoint = _stream_dirs(spark, "daily_sales", path)
-    source = rollups.stream_table(spark, f"{path.rstrip('/')}/{ORDERS}.parquet", SCHEMAS[ORDERS])
+    source = rollups.stream_table(spark, f"{path.rstrip('/')}/{ORDERS}.parquet", SCHEMAS[ORDERS],
+                                  STREAM_FILES_PER_BATCH)
     rollups.run_rollup(rollups.daily_sales(source), output, checkpoint)
     return rollups.current_rollup(spark, output, ["order_date"], rollups.DAILY_SALES_SCHEMA)

@@ -71,6 +71,14 @@ SCHEMAS: dict[str, T.StructType] = {
     ]),
 }
 
+# A delivery of export files as text lines.
+RAW_LINES_SCHEMA = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("line_no", T.IntegerType()),
+    T.StructField("line", T.StringType()),
+])
+
 PRIMARY_KEYS = {
     PRODUCTS: "product_id",
     SESSIONS: "website_session_id",

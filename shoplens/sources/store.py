@@ -57,8 +57,13 @@ def conform(df: DataFrame, table: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read one store table stored as ``<path>/<table>.parquet``."""
-    return conform(spark.read.parquet(f"{path.rstrip('/')}/{table}.parquet"), table)
+    """Read one store table stored as ``<path>/<table>.parquet`` with its declared schema.
+
+    Giving the schema spares Spark from opening file footers to infer it,
+    which matters when a table is many files; columns are matched by name.
+    """
+    return conform(spark.read.schema(SCHEMAS[table])
+                   .parquet(f"{path.rstrip('/')}/{table}.parquet"), table)
 
 
 def read_store(spark: SparkSession, path: str) -> Store:

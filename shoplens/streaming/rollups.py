@@ -8,6 +8,11 @@ replacing any earlier attempt of that batch. A restart therefore resumes
 from the last committed batch and neither loses nor double-counts rows.
 
 The result of a rollup is the newest update of each key across batches.
+
+State size: the session rollup keeps every pageview id it has seen (that is
+what makes a late copy recognisable) plus one row per session; the daily
+rollup keeps one row per day. For state beyond executor memory, run the
+queries with Spark's RocksDB state store provider.
 """
 
 from __future__ import annotations
