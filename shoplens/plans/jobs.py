@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.functions.columns import month_start
 from shoplens.operators import (
-    analyses, approx, cleaning, constraints, measures, quality, reports, star,
+    approx, cleaning, constraints, measures, quality, reports, star,
 )
 from shoplens.plans import publish, refresh
 from shoplens.plans.workspace import shared_dir, source_key
@@ -56,46 +56,126 @@ def dim_date(spark: SparkSession, path: str) -> DataFrame:
     return star.dim_date(read_store(spark, path))
 
 
+# ---------------------------------------------------------------- analyses and report tables
+# Each is the table of the same name that the report refresh publishes, built
+# here from the store's facts instead of the published star.
+
+def _report(spark: SparkSession, path: str, name: str) -> DataFrame:
+    store = read_store(spark, path)
+    star_tables = dict(star.build_star(store), order_items=store.items)
+    return refresh.report_tables(star_tables, store.products, store.sessions)[name]()
+
+
 def sales_kpis(spark: SparkSession, path: str) -> DataFrame:
-    return analyses.sales_kpis(fact_orders(spark, path))
+    return _report(spark, path, "sales_kpis")
 
 
 def monthly_sales_growth(spark: SparkSession, path: str) -> DataFrame:
-    return analyses.monthly_sales_growth(fact_orders(spark, path))
+    return _report(spark, path, "monthly_sales_growth")
 
 
 def product_performance(spark: SparkSession, path: str) -> DataFrame:
-    store = read_store(spark, path)
-    return analyses.product_performance(star.fact_order_items(store), store.products)
+    return _report(spark, path, "product_performance")
 
 
 def traffic_conversion(spark: SparkSession, path: str) -> DataFrame:
-    return analyses.traffic_conversion(fact_sessions(spark, path))
+    return _report(spark, path, "traffic_conversion")
 
 
 def landing_page_performance(spark: SparkSession, path: str) -> DataFrame:
-    return analyses.landing_page_performance(fact_sessions(spark, path))
+    return _report(spark, path, "landing_page_performance")
 
 
 def repeat_vs_new(spark: SparkSession, path: str) -> DataFrame:
-    return analyses.repeat_vs_new(fact_sessions(spark, path))
+    return _report(spark, path, "repeat_vs_new")
 
 
 def cross_sell_pairs(spark: SparkSession, path: str) -> DataFrame:
-    store = read_store(spark, path)
-    return analyses.cross_sell_pairs(store.items, store.products)
+    return _report(spark, path, "cross_sell_pairs")
 
 
 def refunds_by_month(spark: SparkSession, path: str) -> DataFrame:
-    return analyses.refunds_by_month(fact_refunds(spark, path))
+    return _report(spark, path, "refunds_by_month")
 
 
 def page_popularity(spark: SparkSession, path: str) -> DataFrame:
-    return analyses.page_popularity(read_store(spark, path).pageviews)
+    return _report(spark, path, "page_popularity")
 
 
 def top_users(spark: SparkSession, path: str) -> DataFrame:
-    return analyses.top_users(fact_orders(spark, path))
+    return _report(spark, path, "top_users")
+
+
+def summary_kpis(spark: SparkSession, path: str) -> DataFrame:
+    return _report(spark, path, "summary_kpis")
+
+
+def sales_by_month(spark: SparkSession, path: str) -> DataFrame:
+    return _report(spark, path, "sales_by_month")
+
+
+def sales_by_year(spark: SparkSession, path: str) -> DataFrame:
+    return _report(spark, path, "sales_by_year")
+
+
+def traffic_by_month(spark: SparkSession, path: str) -> DataFrame:
+    return _report(spark, path, "traffic_by_month")
+
+
+def seasonality(spark: SparkSession, path: str) -> DataFrame:
+    return _report(spark, path, "seasonality")
+
+
+def device_performance(spark: SparkSession, path: str) -> DataFrame:
+    return _report(spark, path, "device_performance")
+
+
+def product_scorecard(spark: SparkSession, path: str) -> DataFrame:
+    return _report(spark, path, "product_scorecard")
+
+
+def product_trend(spark: SparkSession, path: str) -> DataFrame:
+    return _report(spark, path, "product_trend")
+
+
+def item_type_mix(spark: SparkSession, path: str) -> DataFrame:
+    return _report(spark, path, "item_type_mix")
+
+
+def basket_size(spark: SparkSession, path: str) -> DataFrame:
+    return _report(spark, path, "basket_size")
+
+
+def marketing_scorecard(spark: SparkSession, path: str) -> DataFrame:
+    return _report(spark, path, "marketing_scorecard")
+
+
+def campaign_scorecard(spark: SparkSession, path: str) -> DataFrame:
+    return _report(spark, path, "campaign_scorecard")
+
+
+def visitor_type_scorecard(spark: SparkSession, path: str) -> DataFrame:
+    return _report(spark, path, "visitor_type_scorecard")
+
+
+def landing_page_device_mix(spark: SparkSession, path: str) -> DataFrame:
+    return _report(spark, path, "landing_page_device_mix")
+
+
+def untagged_traffic_split(spark: SparkSession, path: str) -> DataFrame:
+    return _report(spark, path, "untagged_traffic_split")
+
+
+def refund_scorecard(spark: SparkSession, path: str) -> DataFrame:
+    return _report(spark, path, "refund_scorecard")
+
+
+def refund_rate_by_sale_month(spark: SparkSession, path: str) -> DataFrame:
+    return _report(spark, path, "refund_rate_by_sale_month")
+
+
+def refunds_by_refund_month(spark: SparkSession, path: str) -> DataFrame:
+    return _report(spark, path, "refunds_by_refund_month")
 
 
 # ---------------------------------------------------------------- checks
@@ -212,92 +292,11 @@ def slice_star(spark: SparkSession, path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- report tables
 
-def summary_kpis(spark: SparkSession, path: str) -> DataFrame:
-    store = read_store(spark, path)
-    return reports.summary_kpis(star.fact_orders(store), star.fact_sessions(store))
-
-
-def sales_by_month(spark: SparkSession, path: str) -> DataFrame:
-    return reports.sales_by_period(fact_orders(spark, path), "month")
-
-
-def sales_by_year(spark: SparkSession, path: str) -> DataFrame:
-    return reports.sales_by_period(fact_orders(spark, path), "year")
-
-
-def traffic_by_month(spark: SparkSession, path: str) -> DataFrame:
-    return reports.traffic_by_period(fact_sessions(spark, path), "month", by=("device_type",))
-
-
-# The full calendar years of the shop's history, pooled for seasonality.
-SEASONALITY_YEARS = (2022, 2023)
-
-
-def seasonality(spark: SparkSession, path: str) -> DataFrame:
-    return reports.seasonality(fact_orders(spark, path), SEASONALITY_YEARS)
-
-
-def device_performance(spark: SparkSession, path: str) -> DataFrame:
-    return reports.device_performance(fact_sessions(spark, path))
-
-
-def product_scorecard(spark: SparkSession, path: str) -> DataFrame:
-    store = read_store(spark, path)
-    return reports.product_scorecard(star.fact_order_items(store), store.products)
-
-
-def product_trend(spark: SparkSession, path: str) -> DataFrame:
-    return reports.product_trend(fact_order_items(spark, path), "month")
-
-
-def item_type_mix(spark: SparkSession, path: str) -> DataFrame:
-    return reports.item_type_mix(fact_order_items(spark, path))
-
-
-def basket_size(spark: SparkSession, path: str) -> DataFrame:
-    return reports.basket_size(fact_orders(spark, path), "month")
-
-
-def marketing_scorecard(spark: SparkSession, path: str) -> DataFrame:
-    return reports.marketing_scorecard(fact_sessions(spark, path), by=("traffic_source",))
-
-
-def campaign_scorecard(spark: SparkSession, path: str) -> DataFrame:
-    return reports.marketing_scorecard(fact_sessions(spark, path),
-                                       by=("traffic_source", "campaign"))
-
-
-def visitor_type_scorecard(spark: SparkSession, path: str) -> DataFrame:
-    return reports.marketing_scorecard(fact_sessions(spark, path), by=("visitor_type",))
-
-
-def landing_page_device_mix(spark: SparkSession, path: str) -> DataFrame:
-    return reports.landing_page_device_mix(fact_sessions(spark, path))
-
-
-def untagged_traffic_split(spark: SparkSession, path: str) -> DataFrame:
-    return reports.untagged_traffic_split(
-        cleaning.normalize_missing(read_store(spark, path).sessions))
-
-
-def refund_scorecard(spark: SparkSession, path: str) -> DataFrame:
-    store = read_store(spark, path)
-    return reports.refund_scorecard(star.fact_order_items(store), store.products)
-
-
-def refund_rate_by_sale_month(spark: SparkSession, path: str) -> DataFrame:
-    return reports.refund_rate_by_sale_period(fact_order_items(spark, path), "month")
-
 
 def refund_spike_months(spark: SparkSession, path: str) -> DataFrame:
     return reports.refund_spike_months(fact_order_items(spark, path))
 
 
-def refunds_by_refund_month(spark: SparkSession, path: str) -> DataFrame:
-    return reports.refunds_by_refund_period(fact_refunds(spark, path), "month",
-                                            by=("product_id",))
-
-
 def product_margin_by_year(spark: SparkSession, path: str) -> DataFrame:
     store = read_store(spark, path)
     return reports.product_margin_by_period(star.fact_order_items(store), store.products, "year")
