@@ -23,31 +23,35 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return df
 
 
-# A key holding more child rows than this is joined apart from the others.
+# A key is hot when it holds more than this many child rows ...
 HOT_KEY_ROWS = 1_000_000
+# ... and more than this share of all child rows. The share bounds the number
+# of hot keys: at most MAX_HOT_KEYS keys can each hold more than 1/MAX_HOT_KEYS
+# of the rows, so the hot set is small enough to broadcast by construction.
+MAX_HOT_KEYS = 10_000
 
 
 def join_unique_parent(child: DataFrame, parent: DataFrame, key: str, how: str = "left",
-                       hot_rows: int = HOT_KEY_ROWS,
-                       max_hot_keys: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                       hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Join rows of ``child`` to a ``parent`` holding at most one row per ``key``.
 
-    Keys with more than ``hot_rows`` child rows (one busy session, say) would
-    put all their rows in one task of a shuffle join. They are found with one
-    aggregation over the child's key, which reduces each key to a count per
-    task before it is shuffled. Their child rows then meet a broadcast of just
-    their parent rows, in whatever task they already are, while every other
-    row takes a normal shuffle join. There are at most rows / hot_rows hot
-    keys, and their number is checked before they are broadcast; beyond the
-    bound the plain join is planned. ``how`` is ``inner`` or ``left``.
+    A key holding a large share of the child (one busy session, one huge
+    order) would put all its rows in one task of a shuffle join. Such keys
+    are found by counting child rows per key, which partial aggregation
+    reduces to one row per key and task before any shuffle. Their child rows
+    meet a broadcast of just their parent rows in whatever task they already
+    are; every other row takes a normal shuffle join on ``key``. A key is hot
+    when it holds more than ``hot_rows`` rows and more than 1/MAX_HOT_KEYS of
+    all child rows, so at most MAX_HOT_KEYS keys (and parent rows) are ever
+    broadcast. Everything stays one lazy plan. ``how`` is ``inner`` or ``left``.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
-    hot = (child.where(F.col(key).isNotNull()).groupBy(key).count()
-           .where(F.col("count") > hot_rows).select(key))
-    if hot.limit(max_hot_keys + 1).count() > max_hot_keys:
-        return child.join(parent, key, how)
-    hot = F.broadcast(hot)
+    total = child.agg(F.count(F.lit(1))).scalar()
+    bound = F.greatest(F.lit(hot_rows).cast("double"), total.cast("double") / MAX_HOT_KEYS)
+    hot = F.broadcast(child.where(F.col(key).isNotNull()).groupBy(key)
+                      .agg(F.count(F.lit(1)).alias("rows"))
+                      .where(F.col("rows") > bound).select(key))
     hot_parents = F.broadcast(parent.join(hot, key, "left_semi"))
     hot_part = child.join(hot, key, "left_semi").join(hot_parents, key, how)
     cold_part = child.join(hot, key, "left_anti").join(parent, key, how)

@@ -11,6 +11,10 @@ Rules the facts keep:
   once; the store may hold such copies.
 * The landing page of a session is its pageview with the lowest id, not the
   earliest one.
+* Row-level joins to a parent (an order to its session, an item to its order,
+  a refund to its item) join the rows of a very frequent key apart, against a
+  broadcast of that key's parent, so one key cannot fill one task. A refund's
+  order then holds only as many refunds as its items.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import as_money, money_sum
+from shoplens.functions.joins import join_unique_parent
 from shoplens.operators.cleaning import normalize_missing
 from shoplens.sources.store import Store
 
@@ -92,7 +97,7 @@ def fact_orders(store: Store) -> DataFrame:
     o = store.orders
     refund = F.coalesce(F.col("refund_amount_usd"), F.lit(0)).cast("decimal(22,2)")
     gross, cogs = F.col("price_usd"), F.col("cogs_usd")
-    return (o.join(sessions, "website_session_id", "inner")
+    return (join_unique_parent(o, sessions, "website_session_id", "inner")
             .join(refunds, "order_id", "left")
             .select(
                 "order_id", "created_at",
@@ -122,7 +127,7 @@ def fact_order_items(store: Store) -> DataFrame:
     i = store.items
     refund = F.coalesce(F.col("refund_amount_usd"), F.lit(0)).cast("decimal(22,2)")
     gross, cogs = F.col("price_usd"), F.col("cogs_usd")
-    return (i.join(orders, "order_id", "inner")
+    return (join_unique_parent(i, orders, "order_id", "inner")
             .join(refunds, "order_item_id", "left")
             .select(
                 "order_item_id", "order_id", "product_id", "is_primary_item", "created_at",
@@ -148,9 +153,8 @@ def fact_refunds(store: Store) -> DataFrame:
     items = store.items.select("order_item_id", "product_id")
     orders = store.orders.select(
         "order_id", "user_id", F.to_date("created_at").alias("order_date"))
-    return (distinct_refunds(store.refunds)
-            .join(items, "order_item_id", "inner")
-            .join(orders, "order_id", "inner")
+    refunds = join_unique_parent(distinct_refunds(store.refunds), items, "order_item_id", "inner")
+    return (refunds.join(orders, "order_id", "inner")
             .select(
                 "order_item_refund_id", "order_item_id", "order_id", "product_id", "user_id",
                 "created_at", F.to_date("created_at").alias("refund_date"), "order_date",

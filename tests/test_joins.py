@@ -22,13 +22,6 @@ def test_split_join_equals_plain_join(spark, how, hot_rows):
                      child.join(parent, "k", how).select("k", "v", "p").collect())
 
 
-def test_split_join_falls_back_beyond_the_key_bound(spark):
-    child = spark.createDataFrame([(i % 3, i) for i in range(30)], "k long, v long")
-    parent = spark.createDataFrame([(0, "a"), (1, "b"), (2, "c")], "k long, p string")
-    got = join_unique_parent(child, parent, "k", "inner", hot_rows=1, max_hot_keys=2)
-    assert got.count() == 30
-
-
 def test_broadcast_only_below_the_bound(spark):
     small, big = spark.range(10), spark.range(100)
     assert broadcast_if_small(big, max_rows=50) is big
