@@ -29,10 +29,23 @@ HOT_KEY_ROWS = 1_000_000
 # of hot keys: at most MAX_HOT_KEYS keys can each hold more than 1/MAX_HOT_KEYS
 # of the rows, so the hot set is small enough to broadcast by construction.
 MAX_HOT_KEYS = 10_000
+# Below this estimated size a child is joined plainly: even if all its rows
+# shared one key, one task could take them (Spark's own skew threshold).
+SPLIT_MIN_BYTES = 256 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of a plan, from file sizes; no job is run.
+
+    Joins are over-estimated without table statistics, which only errs
+    towards treating a frame as large.
+    """
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def join_unique_parent(child: DataFrame, parent: DataFrame, key: str, how: str = "left",
-                       hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                       hot_rows: int = HOT_KEY_ROWS,
+                       min_bytes: int = SPLIT_MIN_BYTES) -> DataFrame:
     """Join rows of ``child`` to a ``parent`` holding at most one row per ``key``.
 
     A key holding a large share of the child (one busy session, one huge
@@ -43,10 +56,14 @@ def join_unique_parent(child: DataFrame, parent: DataFrame, key: str, how: str =
     are; every other row takes a normal shuffle join on ``key``. A key is hot
     when it holds more than ``hot_rows`` rows and more than 1/MAX_HOT_KEYS of
     all child rows, so at most MAX_HOT_KEYS keys (and parent rows) are ever
-    broadcast. Everything stays one lazy plan. ``how`` is ``inner`` or ``left``.
+    broadcast. Everything stays one lazy plan. A child estimated below
+    ``min_bytes`` is joined plainly, as no key of it can overload a task.
+    ``how`` is ``inner`` or ``left``.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
+    if estimated_bytes(child) <= min_bytes:
+        return child.join(parent, key, how)
     total = child.agg(F.count(F.lit(1))).scalar()
     bound = F.greatest(F.lit(hot_rows).cast("double"), total.cast("double") / MAX_HOT_KEYS)
     hot = F.broadcast(child.where(F.col(key).isNotNull()).groupBy(key)

@@ -221,15 +221,35 @@ STAR_VIEWS = ("dim_date", "dim_product", "dim_user", "fact_orders", "fact_order_
               "fact_refunds", "fact_sessions", "fact_pageviews")
 
 
+BUILDERS = {
+    "dim_date": dim_date,
+    "dim_product": lambda store: dim_product(store.products),
+    "dim_user": lambda store: dim_user(store.sessions),
+    "fact_orders": fact_orders,
+    "fact_order_items": fact_order_items,
+    "fact_refunds": fact_refunds,
+    "fact_sessions": fact_sessions,
+    "fact_pageviews": lambda store: fact_pageviews(store.pageviews),
+}
+
+
+class StarOf(dict):
+    """The star tables of a store, each built the first time it is asked for.
+
+    Building a plan costs driver time; a report that reads one fact should not
+    pay for the other seven.
+    """
+
+    def __init__(self, store: Store):
+        super().__init__()
+        self.store = store
+
+    def __missing__(self, name: str) -> DataFrame:
+        df = BUILDERS[name](self.store)
+        self[name] = df
+        return df
+
+
 def build_star(store: Store) -> dict[str, DataFrame]:
     """The eight star tables by name, as lazy DataFrames."""
-    return {
-        "dim_date": dim_date(store),
-        "dim_product": dim_product(store.products),
-        "dim_user": dim_user(store.sessions),
-        "fact_orders": fact_orders(store),
-        "fact_order_items": fact_order_items(store),
-        "fact_refunds": fact_refunds(store),
-        "fact_sessions": fact_sessions(store),
-        "fact_pageviews": fact_pageviews(store.pageviews),
-    }
+    return {name: build(store) for name, build in BUILDERS.items()}

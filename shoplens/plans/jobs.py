@@ -62,7 +62,9 @@ def dim_date(spark: SparkSession, path: str) -> DataFrame:
 
 def _report(spark: SparkSession, path: str, name: str) -> DataFrame:
     store = read_store(spark, path)
-    star_tables = dict(star.build_star(store), order_items=store.items)
+    star_tables = star.StarOf(store)
+    star_tables["order_items"] = store.items
+    star_tables["pageviews"] = store.pageviews
     return refresh.report_tables(star_tables, store.products, store.sessions)[name]()
 
 

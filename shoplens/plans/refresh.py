@@ -62,44 +62,58 @@ def register_star(spark: SparkSession, store: Store, target: str) -> DataFrame:
     return _counts({n: star[n] for n in STAR_VIEWS}, "view_name")
 
 
-def report_tables(star: dict[str, DataFrame], products: DataFrame,
+def report_tables(star, products: DataFrame,
                   sessions: DataFrame) -> dict[str, Callable[[], DataFrame]]:
-    """Every analysis and report table, built from the star on demand."""
-    fo, fi, fr, fs = (star["fact_orders"], star["fact_order_items"], star["fact_refunds"],
-                      star["fact_sessions"])
-    fp = star["fact_pageviews"]
+    """Every analysis and report table, each built from the star when called.
+
+    ``star`` maps star table names to DataFrames, plus ``order_items`` (raw
+    items, for cross-selling) and ``pageviews`` (raw or distinct pageviews,
+    for page popularity); a table is looked up only by the reports that need it.
+    """
+    def fo():
+        return star["fact_orders"]
+
+    def fi():
+        return star["fact_order_items"]
+
+    def fr():
+        return star["fact_refunds"]
+
+    def fs():
+        return star["fact_sessions"]
+
     return {
-        "sales_kpis": lambda: analyses.sales_kpis(fo),
-        "monthly_sales_growth": lambda: analyses.monthly_sales_growth(fo),
-        "product_performance": lambda: analyses.product_performance(fi, products),
-        "traffic_conversion": lambda: analyses.traffic_conversion(fs),
-        "landing_page_performance": lambda: analyses.landing_page_performance(fs),
-        "repeat_vs_new": lambda: analyses.repeat_vs_new(fs),
+        "sales_kpis": lambda: analyses.sales_kpis(fo()),
+        "monthly_sales_growth": lambda: analyses.monthly_sales_growth(fo()),
+        "product_performance": lambda: analyses.product_performance(fi(), products),
+        "traffic_conversion": lambda: analyses.traffic_conversion(fs()),
+        "landing_page_performance": lambda: analyses.landing_page_performance(fs()),
+        "repeat_vs_new": lambda: analyses.repeat_vs_new(fs()),
         "cross_sell_pairs": lambda: analyses.cross_sell_pairs(star["order_items"], products),
-        "refunds_by_month": lambda: analyses.refunds_by_month(fr),
-        "page_popularity": lambda: analyses.page_popularity(fp),
-        "top_users": lambda: analyses.top_users(fo),
-        "summary_kpis": lambda: reports.summary_kpis(fo, fs),
-        "sales_by_month": lambda: reports.sales_by_period(fo, "month"),
-        "sales_by_year": lambda: reports.sales_by_period(fo, "year"),
-        "traffic_by_month": lambda: reports.traffic_by_period(fs, "month", ("device_type",)),
-        "seasonality": lambda: reports.seasonality(fo, SEASONALITY_YEARS),
-        "device_performance": lambda: reports.device_performance(fs),
-        "product_scorecard": lambda: reports.product_scorecard(fi, products),
-        "product_trend": lambda: reports.product_trend(fi, "month"),
-        "item_type_mix": lambda: reports.item_type_mix(fi),
-        "basket_size": lambda: reports.basket_size(fo, "month"),
-        "marketing_scorecard": lambda: reports.marketing_scorecard(fs, ("traffic_source",)),
+        "refunds_by_month": lambda: analyses.refunds_by_month(fr()),
+        "page_popularity": lambda: analyses.page_popularity(star["pageviews"]),
+        "top_users": lambda: analyses.top_users(fo()),
+        "summary_kpis": lambda: reports.summary_kpis(fo(), fs()),
+        "sales_by_month": lambda: reports.sales_by_period(fo(), "month"),
+        "sales_by_year": lambda: reports.sales_by_period(fo(), "year"),
+        "traffic_by_month": lambda: reports.traffic_by_period(fs(), "month", ("device_type",)),
+        "seasonality": lambda: reports.seasonality(fo(), SEASONALITY_YEARS),
+        "device_performance": lambda: reports.device_performance(fs()),
+        "product_scorecard": lambda: reports.product_scorecard(fi(), products),
+        "product_trend": lambda: reports.product_trend(fi(), "month"),
+        "item_type_mix": lambda: reports.item_type_mix(fi()),
+        "basket_size": lambda: reports.basket_size(fo(), "month"),
+        "marketing_scorecard": lambda: reports.marketing_scorecard(fs(), ("traffic_source",)),
         "campaign_scorecard": lambda: reports.marketing_scorecard(
-            fs, ("traffic_source", "campaign")),
-        "visitor_type_scorecard": lambda: reports.marketing_scorecard(fs, ("visitor_type",)),
-        "landing_page_device_mix": lambda: reports.landing_page_device_mix(fs),
+            fs(), ("traffic_source", "campaign")),
+        "visitor_type_scorecard": lambda: reports.marketing_scorecard(fs(), ("visitor_type",)),
+        "landing_page_device_mix": lambda: reports.landing_page_device_mix(fs()),
         "untagged_traffic_split": lambda: reports.untagged_traffic_split(
             normalize_missing(sessions)),
-        "refund_scorecard": lambda: reports.refund_scorecard(fi, products),
-        "refund_rate_by_sale_month": lambda: reports.refund_rate_by_sale_period(fi, "month"),
+        "refund_scorecard": lambda: reports.refund_scorecard(fi(), products),
+        "refund_rate_by_sale_month": lambda: reports.refund_rate_by_sale_period(fi(), "month"),
         "refunds_by_refund_month": lambda: reports.refunds_by_refund_period(
-            fr, "month", ("product_id",)),
+            fr(), "month", ("product_id",)),
     }
 
 
@@ -115,7 +129,7 @@ def refresh_reports(spark: SparkSession, store: Store, star_target: str,
     if star is None:
         publish.publish(spark, publishable_star(store), star_target)
         star = publish.read_published(spark, star_target)
-    star = dict(star, order_items=store.items)
+    star = dict(star, order_items=store.items, pageviews=star["fact_pageviews"])
     publish.publish(spark, report_tables(star, store.products, store.sessions), reports_target)
     published = publish.read_published(spark, reports_target)
     register_views(published)

@@ -17,7 +17,7 @@ def test_split_join_equals_plain_join(spark, how, hot_rows):
         "k long, v string")
     parent = spark.createDataFrame([(1, "p1"), (2, "p2"), (3, "p3"), (5, "unused")],
                                    "k long, p string")
-    got = join_unique_parent(child, parent, "k", how, hot_rows=hot_rows)
+    got = join_unique_parent(child, parent, "k", how, hot_rows=hot_rows, min_bytes=0)
     assert_same_rows(got.select("k", "v", "p").collect(),
                      child.join(parent, "k", how).select("k", "v", "p").collect())
 
@@ -26,3 +26,11 @@ def test_broadcast_only_below_the_bound(spark):
     small, big = spark.range(10), spark.range(100)
     assert broadcast_if_small(big, max_rows=50) is big
     assert broadcast_if_small(small, max_rows=50) is not small
+
+
+def test_small_child_is_joined_plainly(spark):
+    child = spark.range(5).selectExpr("1L AS k", "'a' AS v")
+    parent = spark.range(1).selectExpr("1L AS k", "'p' AS p")
+    plan = join_unique_parent(child, parent, "k", "inner", hot_rows=0)._jdf.queryExecution() \
+        .optimizedPlan().toString()
+    assert "Union" not in plan
