@@ -115,18 +115,32 @@ def _failure_column(table: str) -> Column:
                         for f, text in _fields_of(table)])
 
 
-def checked_lines(lines: DataFrame) -> DataFrame:
-    """Data lines of the six tables, split, with ``ragged`` and ``failed_column``.
+def lines_of(lines: DataFrame, tables=DELIVERY_TABLES) -> DataFrame:
+    """Lines of the files of the given delivered tables.
+
+    Written on the raw file name (``<table>.csv`` or ``<table>/...``) so the
+    filter reaches the Parquet scan.
+    """
+    keep = None
+    for t in tables:
+        cond = (F.col("file_name") == f"{t}.csv") | F.col("file_name").startswith(f"{t}/")
+        keep = cond if keep is None else keep | cond
+    return lines.where(keep)
+
+
+def checked_lines(lines: DataFrame, tables=DELIVERY_TABLES) -> DataFrame:
+    """Data lines of the given tables, split, with ``ragged`` and ``failed_column``.
 
     One pass over the lines checks every table: the rules of a line's table
     are picked by a CASE on its table name. Header widths are one row per
     file and are broadcast after a size check.
     """
-    raw = (read_raw_csv(lines).where(F.col("table_name").isin(*DELIVERY_TABLES))
+    lines = lines_of(lines, tables)
+    raw = (read_raw_csv(lines).where(F.col("table_name").isin(*tables))
            .join(broadcast_if_small(header_widths(lines)), "file_name", "left"))
     ragged = F.size("fields") != F.coalesce(F.col("header_width"), F.lit(-1))
     failed = None
-    for t in DELIVERY_TABLES:
+    for t in tables:
         branch = _failure_column(DELIVERY_TO_STORE[t])
         failed = (F.when(F.col("table_name") == t, branch) if failed is None
                   else failed.when(F.col("table_name") == t, branch))
@@ -154,7 +168,7 @@ def typed_rows(lines: DataFrame, delivery_table: str, checked: DataFrame | None
     ``checked_lines`` when several tables are cast from one checked delivery.
     """
     table = DELIVERY_TO_STORE[delivery_table]
-    checked = checked_lines(lines) if checked is None else checked
+    checked = checked_lines(lines, (delivery_table,)) if checked is None else checked
     good = checked.where((F.col("table_name") == delivery_table) & ~F.col("ragged")
                          & F.col("failed_column").isNull())
     return good.select([_cast_rule(f, text)[1].cast(f.dataType).alias(f.name)
