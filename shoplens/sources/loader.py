@@ -19,7 +19,9 @@ from shoplens.operators.constraints import (
 )
 from shoplens.plans import publish
 from shoplens.schemas import DELIVERY_TABLES, DELIVERY_TO_STORE, STORE_TABLES
-from shoplens.sources.delivery import checked_lines, csv_cast_failures, typed_rows
+from shoplens.sources.delivery import (
+    checked_lines, csv_cast_failures, read_delivery_files, typed_rows,
+)
 from shoplens.sources.store import read_store
 
 # How many failing lines or rules an error message names.
@@ -94,3 +96,8 @@ def load_tables(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame
                           sum(r.violation_count for r in found))
     publish.commit_version(spark, target, version, list(tables))
     return store_row_counts(spark, publish.version_dir(target, version))
+
+
+def load_delivery_files(spark: SparkSession, path: str, target: str) -> DataFrame:
+    """Load a folder of delivered CSV files into the store at ``target``, all or nothing."""
+    return load_tables(spark, read_delivery_files(spark, path), target)

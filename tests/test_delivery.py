@@ -189,8 +189,8 @@ def test_delivery_files_read_as_numbered_lines(spark, scratch):
             fh.write("\n".join(ls) + "\n")
     got = delivery.read_delivery_files(spark, f"{scratch}/delivery")
     assert_same_rows(got.collect(), [(n, no, line) for _, n, no, line in lines])
-    counts = {r.table_name: r.row_count for r in loader.load_tables(spark, got, f"{scratch}/store")
-              .collect()}
+    counts = {r.table_name: r.row_count for r in loader.load_delivery_files(
+        spark, f"{scratch}/delivery", f"{scratch}/store").collect()}
     assert counts["website_pageviews"] == 6 and counts["orders"] == 3
 
 

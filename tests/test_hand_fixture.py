@@ -150,3 +150,20 @@ def test_slice_by_dimension_predicate_equals_id_list(facts):
         assert sorted(by_frame[name].collect()) == sorted(by_list[name].collect())
     alpha = facts["dim_product"].where(F.col("product_name") == "Alpha")
     assert measures.slice_star(facts, product_ids=alpha)["fact_refunds"].count() == 3
+
+
+def test_each_filter_reaches_only_its_facts(facts):
+    from pyspark.sql import functions as F
+    def counts(sliced):
+        return {f: sliced[f].count() for f in ("fact_orders", "fact_order_items", "fact_refunds",
+                                               "fact_sessions", "fact_pageviews")}
+
+    jan = counts(measures.slice_star(facts, dt.date(2020, 1, 1), dt.date(2020, 1, 31)))
+    assert jan == {"fact_orders": 1, "fact_order_items": 2, "fact_refunds": 0,
+                   "fact_sessions": 1, "fact_pageviews": 6}
+    alpha = counts(measures.slice_star(facts, product_ids=[1]))
+    assert alpha == {"fact_orders": 3, "fact_order_items": 2, "fact_refunds": 3,
+                     "fact_sessions": 4, "fact_pageviews": 6}
+    desktop = counts(measures.slice_star(facts, session_filter=F.col("device_type") == "desktop"))
+    assert desktop == {"fact_orders": 3, "fact_order_items": 4, "fact_refunds": 3,
+                       "fact_sessions": 2, "fact_pageviews": 6}
