@@ -56,8 +56,9 @@ def join_unique_parent(child: DataFrame, parent: DataFrame, key: str, how: str =
     meet a broadcast of just their parent rows in whatever task they already
     are; every other row takes a normal shuffle join on ``key``. A key is hot
     when it holds more than ``hot_rows`` rows and more than 1/MAX_HOT_KEYS of
-    all child rows, so at most MAX_HOT_KEYS keys (and parent rows) are ever
-    broadcast. Everything stays one lazy plan. A child estimated below
+    the child rows that have a key, so at most MAX_HOT_KEYS keys (and parent
+    rows) are ever broadcast. The total comes from the same per-key counts,
+    so the child is not scanned again for it. Everything stays one lazy plan. A child estimated below
     ``min_bytes`` is joined plainly, as no key of it can overload a task.
     ``how`` is ``inner`` or ``left``.
     """
@@ -65,11 +66,11 @@ def join_unique_parent(child: DataFrame, parent: DataFrame, key: str, how: str =
         raise ValueError("how must be 'inner' or 'left'")
     if estimated_bytes(child) <= min_bytes:
         return child.join(parent, key, how)
-    total = child.agg(F.count(F.lit(1))).scalar()
+    per_key = (child.where(F.col(key).isNotNull()).groupBy(key)
+               .agg(F.count(F.lit(1)).alias("rows")))
+    total = per_key.agg(F.sum("rows")).scalar()
     bound = F.greatest(F.lit(hot_rows).cast("double"), total.cast("double") / MAX_HOT_KEYS)
-    hot = F.broadcast(child.where(F.col(key).isNotNull()).groupBy(key)
-                      .agg(F.count(F.lit(1)).alias("rows"))
-                      .where(F.col("rows") > bound).select(key))
+    hot = F.broadcast(per_key.where(F.col("rows") > bound).select(key))
     hot_parents = F.broadcast(parent.join(hot, key, "left_semi"))
     hot_part = child.join(hot, key, "left_semi").join(hot_parents, key, how)
     cold_part = child.join(hot, key, "left_anti").join(parent, key, how)
