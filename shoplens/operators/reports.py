@@ -337,3 +337,26 @@ def refund_spike_months(fact_order_items: DataFrame, factor: float = SPIKE_FACTO
             .withColumn("rate_ratio", ratio("refund_rate_pct", "baseline_rate_pct"))
             .withColumn("is_spike", F.coalesce(F.col("rate_ratio") >= factor, F.lit(False)))
             .orderBy("product_id", "order_month"))
+
+
+def channel_mix_by_period(fact_sessions: DataFrame, grain: str = "month") -> DataFrame:
+    """Per period and traffic source label: sessions and gross revenue, with each label's
+    share of the period, to follow how much the shop depends on one channel over time.
+
+    Shares divide by the period's totals, a window over the few label rows of
+    each period after aggregation. A period without revenue gives a null
+    revenue share.
+    """
+    labelled = with_session_labels(fact_sessions)
+    period = F.trunc("session_date", grain).alias(f"session_{grain}")
+    per = (labelled.groupBy(period, "traffic_source")
+           .agg(F.count(F.lit(1)).alias("sessions"),
+                money_sum("gross_revenue_usd").alias("gross_revenue_usd")))
+    in_period = Window.partitionBy(f"session_{grain}")
+    return (per.select(f"session_{grain}", "traffic_source", "sessions",
+                       pct("sessions", F.sum("sessions").over(in_period))
+                       .alias("session_share_pct"),
+                       "gross_revenue_usd",
+                       pct("gross_revenue_usd", F.sum("gross_revenue_usd").over(in_period))
+                       .alias("revenue_share_pct"))
+            .orderBy(f"session_{grain}", F.desc("sessions"), "traffic_source"))

@@ -199,3 +199,15 @@ FROM (SELECT *, {pct('refunded_items', 'items_sold')} AS refund_rate_pct,
             FROM fact_order_items GROUP BY 1, 2)
       WINDOW p AS (PARTITION BY product_id))
 """, "fact_order_items")
+
+CHANNEL_MIX_BY_MONTH = with_star(f"""
+SELECT session_month, traffic_source, sessions,
+       {pct('sessions', 'SUM(sessions) OVER m')} AS session_share_pct,
+       gross_revenue_usd,
+       {pct('gross_revenue_usd', 'SUM(gross_revenue_usd) OVER m')} AS revenue_share_pct
+FROM (SELECT CAST(date_trunc('month', session_date) AS DATE) AS session_month,
+             COALESCE(utm_source, 'No UTM') AS traffic_source, COUNT(*) AS sessions,
+             {money('SUM(gross_revenue_usd)')} AS gross_revenue_usd
+      FROM fact_sessions GROUP BY 1, 2)
+WINDOW m AS (PARTITION BY session_month)
+""", "fact_sessions")

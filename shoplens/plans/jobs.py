@@ -299,6 +299,10 @@ def refund_spike_months(spark: SparkSession, path: str) -> DataFrame:
     return reports.refund_spike_months(fact_order_items(spark, path))
 
 
+def channel_mix_by_month(spark: SparkSession, path: str) -> DataFrame:
+    return reports.channel_mix_by_period(fact_sessions(spark, path), "month")
+
+
 def product_margin_by_year(spark: SparkSession, path: str) -> DataFrame:
     store = read_store(spark, path)
     return reports.product_margin_by_period(star.fact_order_items(store), store.products, "year")
