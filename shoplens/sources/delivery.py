@@ -214,7 +214,8 @@ def read_delivery_files(spark, path: str) -> DataFrame:
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    marker = fs.makeQualified(root).toUri().getPath().rstrip("/") + "/"
+    # Spark reports file paths URL-encoded; match the encoded form, decode the result.
+    marker = fs.makeQualified(root).toUri().getRawPath().rstrip("/") + "/"
     text = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
             .text(path)
             .select(F.col("value").alias("line"),
@@ -231,7 +232,7 @@ def read_delivery_files(spark, path: str) -> DataFrame:
     numbered = text.join(broadcast_if_small(blocks), ["file_path", "block_start"])
     start = F.locate(marker, F.col("file_path")) + F.lit(len(marker))
     return numbered.select(
-        F.substr(F.col("file_path"), start).alias("file_name"),
+        F.url_decode(F.substr(F.col("file_path"), start)).alias("file_name"),
         (F.col("lines_before") + F.col("pos") - F.col("first_pos") + 1).cast("int")
         .alias("line_no"),
         "line")

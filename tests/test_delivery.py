@@ -177,20 +177,21 @@ def test_given_delivery_is_refused_for_its_bad_lines(spark, scratch):
     assert publish.current_version(spark, scratch) is None
 
 
-def test_delivery_files_read_as_numbered_lines(spark, scratch):
+@pytest.mark.parametrize("folder", ["delivery", "shop delivery"])
+def test_delivery_files_read_as_numbered_lines(spark, scratch, folder):
     lines = delivery_lines()
     for _, name, _, _ in lines:
-        os.makedirs(os.path.dirname(f"{scratch}/delivery/{name}"), exist_ok=True)
+        os.makedirs(os.path.dirname(f"{scratch}/{folder}/{name}"), exist_ok=True)
     by_file: dict[str, list[str]] = {}
     for _, name, no, line in sorted(lines, key=lambda r: (r[1], r[2])):
         by_file.setdefault(name, []).append(line)
     for name, ls in by_file.items():
-        with open(f"{scratch}/delivery/{name}", "w", newline="") as fh:
+        with open(f"{scratch}/{folder}/{name}", "w", newline="") as fh:
             fh.write("\n".join(ls) + "\n")
-    got = delivery.read_delivery_files(spark, f"{scratch}/delivery")
+    got = delivery.read_delivery_files(spark, f"{scratch}/{folder}")
     assert_same_rows(got.collect(), [(n, no, line) for _, n, no, line in lines])
     counts = {r.table_name: r.row_count for r in loader.load_delivery_files(
-        spark, f"{scratch}/delivery", f"{scratch}/store").collect()}
+        spark, f"{scratch}/{folder}", f"{scratch}/store").collect()}
     assert counts["website_pageviews"] == 6 and counts["orders"] == 3
 
 
