@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import count_true, is_blank, is_marker
-from shoplens.functions.joins import HOT_KEY_ROWS, broadcast_if_small, join_unique_parent
+from shoplens.functions.joins import broadcast_if_small, join_unique_parent
 from shoplens.schemas import (
     ITEMS, MARKETING_COLUMNS, MONEY_SUM, ORDERS, PAGEVIEWS, PRODUCTS, REFUNDS, SESSIONS,
 )
@@ -73,7 +73,7 @@ def _session_starts(sessions: DataFrame) -> DataFrame:
             .agg(F.max("created_at").alias("session_at"), F.lit(True).alias("s_found")))
 
 
-def dq_pageview_links(store: Store, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def dq_pageview_links(store: Store) -> DataFrame:
     """Pageviews with no session, or strictly earlier than their session.
 
     Each pageview row is compared with its session's start, so a session
@@ -81,8 +81,7 @@ def dq_pageview_links(store: Store, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     ``join_unique_parent``).
     """
     p = join_unique_parent(store.pageviews.select("website_session_id", "created_at"),
-                           _session_starts(store.sessions), "website_session_id", "left",
-                           hot_rows=hot_rows)
+                           _session_starts(store.sessions), "website_session_id", "left")
     return _issue_count(p, PAGEVIEW_LINKS,
                         F.col("s_found").isNull() | (F.col("created_at") < F.col("session_at")))
 

@@ -1,0 +1,37 @@
+"""The scale path: with hot keys forced to be split out, results do not change."""
+
+from __future__ import annotations
+
+import functools
+
+import pytest
+
+from shoplens.functions import joins
+from shoplens.operators import quality, quality_sql, star, star_sql
+from shoplens.sources.store import read_store
+from tests.compare import assert_same_rows, duck
+from tests.conftest import data_dir
+
+CASES = {
+    "fact_orders": (star.fact_orders, star_sql.FACT_ORDERS),
+    "fact_order_items": (star.fact_order_items, star_sql.FACT_ORDER_ITEMS),
+    "fact_refunds": (star.fact_refunds, star_sql.FACT_REFUNDS),
+    "dq_pageview_links": (quality.dq_pageview_links, quality_sql.DQ_PAGEVIEW_LINKS),
+}
+
+
+@pytest.fixture()
+def split_everything(monkeypatch):
+    # Any key with more than 3 rows is hot, and every child counts as large.
+    forced = functools.partial(joins.join_unique_parent, hot_rows=3, min_bytes=0)
+    monkeypatch.setattr(star, "join_unique_parent", forced)
+    monkeypatch.setattr(quality, "join_unique_parent", forced)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_split_joins_match_reference_sql(spark, split_everything, name, folder):
+    build, sql = CASES[name]
+    got = build(read_store(spark, data_dir(folder)))
+    assert "Union" in got._jdf.queryExecution().optimizedPlan().toString()
+    assert_same_rows(got.collect(), duck(data_dir(folder)).execute(sql).fetchall())
