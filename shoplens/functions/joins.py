@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,9 +41,13 @@ def estimated_bytes(df: DataFrame) -> int:
     """Catalyst's size estimate of a plan, from file sizes; no job is run.
 
     Joins are over-estimated without table statistics, which only errs
-    towards treating a frame as large.
+    towards treating a frame as large; so does a session that exposes no
+    plan statistics.
     """
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    except AttributeError:
+        return sys.maxsize
 
 
 def join_unique_parent(child: DataFrame, parent: DataFrame, key: str, how: str = "left",
