@@ -15,7 +15,7 @@ token's own occurrence is left out. A text starts in the state of "end".
 
 The counts grow with the corpus, so they never meet in one place. Documents are dealt to
 blocks; a block asks for the counts of its distinct words and pairs only, and each slice of
-the key space sums up its part and answers all blocks.
+the key space sums up its part and answers all blocks. Both steps share one exchange of the texts.
 """
 
 from __future__ import annotations
@@ -28,17 +28,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.storage import stored
-from shoplens.llm.words import NOT_SPACE, U64, hashed_words, mix
+from shoplens.llm.words import NOT_SPACE, U64, hashed_words, mix, pieces
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 5 << 20
+SLICE_BYTES = 16 << 20
 # Weights of the arcs to choose from, and the counts at which states are told apart.
 WEIGHTS = (0.02, 0.05, 0.1, 0.2, 0.4, 0.7)
 SEEN = (2, 10, 100, 10_000)
 END = mix(np.array([0x5D], U64))
 _ODD = U64(0x9E3779B97F4A7C15)
 ASKED = pa.schema([("slice", pa.int32()), ("block", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary()),
-                   ("words", pa.binary())])
-ASKED_SQL = "slice int, block long, keys binary, counts binary, words binary"
+                   ("n_words", pa.int64())])
+ASKED_SQL = "slice int, block long, keys binary, counts binary, n_words long"
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -63,17 +64,55 @@ def _slices(keys: np.ndarray, count: int) -> np.ndarray:
     return np.append(np.searchsorted(keys, edges), len(keys))
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers byte by byte, the highest bytes first: sorted or small ones compress well so."""
+    return numbers.astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(">u8").ravel().astype(U64)
+
+
+def _count_words(count: int):
+    """Training counts of the words of each few megabytes of text, by slice."""
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch["text"].filter(batch["learn"])
+            for a, b in pieces(texts, BLOCK_BYTES):
+                keys, counts = np.unique(_tokens(texts.slice(a, b - a))[0] & ~U64(1), return_counts=True)
+                cut = _slices(keys, count)
+                own = np.flatnonzero(np.diff(cut))
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(own, pa.int32()), pa.array([_packed(keys[cut[i]:cut[i + 1]]) for i in own], pa.binary()),
+                    pa.array([_packed(counts[cut[i]:cut[i + 1]]) for i in own], pa.binary())],
+                    names=["slice", "keys", "counts"])
+
+    return words
+
+
+FACTS = pa.schema([(n, pa.int64()) for n in ("n_tokens", "n_words", "n_once", "n_twice")])
+
+
+def _word_facts(key: tuple, table: pa.Table) -> pa.Table:
+    """Of one slice's words: all their tokens, how many words, how many seen once and twice."""
+    keys, counts = (np.concatenate([_unpacked(b.as_py()) for b in table[c]]) for c in ("keys", "counts"))
+    distinct, at = np.unique(keys, return_inverse=True)
+    total = np.bincount(at, counts, len(distinct))
+    return pa.table([[int(total.sum())], [len(total)], [int((total == 1).sum())], [int((total == 2).sum())]], FACTS)
+
+
 def _ask(count: int):
     def ask(key: tuple, table: pa.Table) -> pa.Table:
         words, word_at, pairs, pair_at, first = _asked(table["text"].combine_chunks())
         learn = np.repeat(np.array(table["learn"].to_pylist(), bool), np.diff(first))
         out = []
         for keys, at in (words, word_at), (pairs, pair_at):
-            counts = np.bincount(at[learn], minlength=len(keys)).astype(np.uint32)
+            counts = np.bincount(at[learn], minlength=len(keys))
             cut = _slices(keys, count)
             out.append([(keys[i:j], counts[i:j]) for i, j in zip(cut[:-1], cut[1:])])
-        rows = [(s, key[0].as_py(), np.concatenate([w[0], p[0]]).tobytes(),
-                 np.concatenate([w[1], p[1]]).tobytes(), np.array([len(w[0])]).tobytes())
+        rows = [(s, key[0].as_py(), _packed(np.concatenate([w[0], p[0]])),
+                 _packed(np.concatenate([w[1], p[1]])), len(w[0]))
                 for s, (w, p) in enumerate(zip(*out)) if len(w[0]) or len(p[0])]
         return pa.table([pa.array(c, f.type) for c, f in zip(zip(*rows), ASKED)], ASKED)
 
@@ -82,26 +121,16 @@ def _ask(count: int):
 
 def _answer(key: tuple, table: pa.Table) -> pa.Table:
     """Sum up one slice's counts over all blocks and give each block those it asked for."""
-    keys = [np.frombuffer(b.as_py(), U64) for b in table["keys"]]
-    counts = np.concatenate([np.frombuffer(b.as_py(), np.uint32) for b in table["counts"]])
+    keys = [_unpacked(b.as_py()) for b in table["keys"]]
     distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
-    total = np.bincount(at, counts, len(distinct)).astype(np.int64)
-    words = total[distinct & U64(1) == 0]
-    facts = [int(words.sum()), int((words > 0).sum()), int((words == 1).sum()), int((words == 2).sum())]
+    total = np.bincount(at, np.concatenate([_unpacked(b.as_py()) for b in table["counts"]]), len(distinct))
     cuts = np.cumsum([0, *map(len, keys)])
-    totals = total[at]
-    kind = np.uint32 if total.max(initial=0) < 1 << 32 else np.uint64
-    rows = [(totals[i:j].astype(kind).tobytes(), kind().itemsize) for i, j in zip(cuts[:-1], cuts[1:])]
-    n = len(rows)
     return pa.table({
-        "slice": table["slice"], "block": table["block"], "words": table["words"],
-        "totals": pa.array([r[0] for r in rows], pa.binary()), "width": pa.array([r[1] for r in rows], pa.int32()),
-        **{name: pa.array([value] + [0] * (n - 1), pa.int64())
-           for name, value in zip(("n_tokens", "n_words", "n_once", "n_twice"), facts)}})
+        "slice": table["slice"], "block": table["block"], "n_words": table["n_words"],
+        "totals": pa.array([_packed(total[at[i:j]]) for i, j in zip(cuts[:-1], cuts[1:])], pa.binary())})
 
 
-ANSWERED = ("slice int, block long, words binary, totals binary, width int, "
-            "n_tokens long, n_words long, n_once long, n_twice long")
+ANSWERED = "slice int, block long, n_words long, totals binary"
 SUMS = len(WEIGHTS) * (len(SEEN) + 1)
 SCORED = pa.schema([("id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
                     ("base_score", pa.float64()), ("scores", pa.list_(pa.float64())),
@@ -142,8 +171,7 @@ def _score(facts: tuple, n_ends: int):
         words, word_at, pairs, pair_at, first = _asked(docs["text"].combine_chunks())
         parts = ([], [])
         for row in answers.sort_by("slice").to_pylist():
-            totals = np.frombuffer(row["totals"], f"u{row['width']}").astype(np.int64)
-            n = int(np.frombuffer(row["words"], np.int64)[0])
+            totals, n = _unpacked(row["totals"]).astype(np.int64), row["n_words"]
             parts[0].append(totals[:n])
             parts[1].append(totals[n:])
         word, pair = np.concatenate(parts[0])[word_at], np.concatenate(parts[1])[pair_at]
@@ -174,17 +202,18 @@ def scored(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str
     ``score``. A null text counts as empty. Every row comes back, repeated ones too; a null
     mark counts as held out.
     """
-    facts = docs.agg(F.sum(F.octet_length(text_col)), F.sum(learn.cast("int"))).first()
-    blocks, n_ends = max(1, -(-(facts[0] or 0) // BLOCK_BYTES)), facts[1] or 0
+    size, n_ends = docs.agg(F.sum(F.octet_length(text_col)), F.sum(learn.cast("int"))).first()
+    blocks, slices = (max(1, -(-(size or 0) // part)) for part in (BLOCK_BYTES, SLICE_BYTES))
     dealt = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"),
                         F.coalesce(learn, F.lit(False)).alias("learn"),
                         F.pmod(F.xxhash64(id_col, text_col), F.lit(blocks)).alias("block"))
-    answers = stored(dealt.groupBy("block").applyInArrow(_ask(blocks), ASKED_SQL)
-                     .groupBy("slice").applyInArrow(_answer, ANSWERED), "counts")
-    facts = tuple(int(x or 0) for x in answers.agg(
-        *[F.sum(c) for c in ("n_tokens", "n_words", "n_once", "n_twice")]).first())
+    words = (dealt.select("text", "learn").mapInArrow(_count_words(slices), "slice int, keys binary, counts binary")
+             .groupBy("slice").applyInArrow(_word_facts, ", ".join(f"{n} long" for n in FACTS.names)))
+    facts = tuple(int(x or 0) for x in words.agg(*[F.sum(n) for n in FACTS.names]).first())
+    answers = (dealt.groupBy("block").applyInArrow(_ask(slices), ASKED_SQL)
+               .groupBy("slice").applyInArrow(_answer, ANSWERED))
     found = stored(dealt.groupBy("block").cogroup(answers.groupBy("block"))
-                   .applyInArrow(_score(facts, n_ends), SCORED_SQL), "scores")
+                   .applyInArrow(_score(facts, n_ends or 0), SCORED_SQL), "scores")
     sums = found.agg(*[F.sum(F.col("left_out")[k]) for k in range(SUMS)]).first()
     table = np.array([x or 0.0 for x in sums]).reshape(-1, len(WEIGHTS))
     chosen = [kind * len(WEIGHTS) + int(best) for kind, best in enumerate(table.argmax(axis=1))]

@@ -68,7 +68,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[at[0]:at[-1]], at - at[0]
 
 
-def pieces(texts: pa.Array, size: int = 4 << 20) -> Iterator[tuple[int, int]]:
+def pieces(texts: pa.Array, size: int = 1 << 20) -> Iterator[tuple[int, int]]:
     """Ranges of neighbouring texts of about ``size`` bytes, or one longer text."""
     _, at = text_bytes(texts)
     begin = 0
