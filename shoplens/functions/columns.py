@@ -64,7 +64,7 @@ def nullify_marker(c: Column | str) -> Column:
 
 def is_blank(c: Column | str) -> Column:
     """Empty or only space characters (U+0020); tabs are not blanks; null is not blank."""
-    return F.coalesce(F.regexp_like(_col(c), F.lit("^ *$")), F.lit(False))
+    return F.coalesce(F.regexp_like(_col(c), F.lit(r"^ *\z")), F.lit(False))
 
 
 def month_start(d: Column | str) -> Column:

@@ -2,82 +2,32 @@
 
 from __future__ import annotations
 
-import sys
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped whole to every task: a product
-# list of this size with its names is a few tens of megabytes.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows of ``df``. Beyond the bound
-    the frame is returned unchanged and Spark plans a shuffle join, where
-    adaptive execution can still split a skewed key. A dimension such as the
-    product list stays far below the bound, so a fact that is skewed on its
-    product never has to be shuffled by product to meet its names.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-# A key is hot when it holds more than this many child rows ...
-HOT_KEY_ROWS = 1_000_000
-# ... and more than this share of all child rows. The share bounds the number
-# of hot keys: at most MAX_HOT_KEYS keys can each hold more than 1/MAX_HOT_KEYS
-# of the rows, so the hot set is small enough to broadcast by construction.
-MAX_HOT_KEYS = 10_000
-# Below this estimated size a child is joined plainly: even if all its rows
-# shared one key, one task could take them (Spark's own skew threshold).
-SPLIT_MIN_BYTES = 256 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of a plan, from file sizes; no job is run.
-
-    Joins are over-estimated without table statistics, which only errs
-    towards treating a frame as large; so does a session that exposes no
-    plan statistics.
-    """
-    try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    except AttributeError:
-        return sys.maxsize
+# A key is hot when it holds more than one in so many child rows, so there are never more hot keys.
+HOT_SHARE = 1000
+# Parts that a hot key's rows are dealt to.
+SALTS = 64
 
 
-def join_unique_parent(child: DataFrame, parent: DataFrame, key: str, how: str = "left",
-                       hot_rows: int = HOT_KEY_ROWS,
-                       min_bytes: int = SPLIT_MIN_BYTES) -> DataFrame:
-    """Join rows of ``child`` to a ``parent`` holding at most one row per ``key``.
+def join_spread(child: DataFrame, parent: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join ``child`` to a ``parent`` with at most one row per ``key``, hot keys spread out.
 
-    A key holding a large share of the child (one busy session, one huge
-    order) would put all its rows in one task of a shuffle join. Such keys
-    are found by counting child rows per key, which partial aggregation
-    reduces to one row per key and task before any shuffle. Their child rows
-    meet a broadcast of just their parent rows in whatever task they already
-    are; every other row takes a normal shuffle join on ``key``. A key is hot
-    when it holds more than ``hot_rows`` rows and more than 1/MAX_HOT_KEYS of
-    the child rows that have a key, so at most MAX_HOT_KEYS keys (and parent
-    rows) are ever broadcast. The total comes from the same per-key counts,
-    so the child is not scanned again for it. Everything stays one lazy plan. A child estimated below
-    ``min_bytes`` is joined plainly, as no key of it can overload a task.
-    ``how`` is ``inner`` or ``left``.
+    All rows of a key meet in one task of a shuffle join. Keys that hold more than
+    1/HOT_SHARE of the child rows are found from the key column alone and get SALTS parts,
+    with their parent row in each; all other keys have one. ``how`` is ``inner`` or ``left``.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
-    if estimated_bytes(child) <= min_bytes:
-        return child.join(parent, key, how)
     per_key = (child.where(F.col(key).isNotNull()).groupBy(key)
-               .agg(F.count(F.lit(1)).alias("rows")))
-    total = per_key.agg(F.sum("rows")).scalar()
-    bound = F.greatest(F.lit(hot_rows).cast("double"), total.cast("double") / MAX_HOT_KEYS)
-    hot = F.broadcast(per_key.where(F.col("rows") > bound).select(key))
-    hot_parents = F.broadcast(parent.join(hot, key, "left_semi"))
-    hot_part = child.join(hot, key, "left_semi").join(hot_parents, key, how)
-    cold_part = child.join(hot, key, "left_anti").join(parent, key, how)
-    return hot_part.unionByName(cold_part)
+               .agg(F.count(F.lit(1)).alias("_rows")))
+    total = per_key.agg(F.sum("_rows")).scalar()
+    hot = F.broadcast(per_key.where(F.col("_rows") * HOT_SHARE > total)  # at most HOT_SHARE rows
+                      .select(key, F.lit(True).alias("_hot")))
+    part = F.pmod(F.xxhash64(*child.columns), F.lit(SALTS)).cast("int")
+    child = child.join(hot, key, "left").withColumn(
+        "_part", F.when(F.col("_hot"), part).otherwise(0)).drop("_hot")
+    parts = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+    parent = parent.join(hot, key, "left").withColumn("_part", F.explode(parts)).drop("_hot")
+    return child.join(parent, [key, "_part"], how).drop("_part")

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import growth_pct, money_sum, month_start, pct, ratio
-from shoplens.functions.joins import broadcast_if_small
 
 
 def sales_kpis(fact_orders: DataFrame) -> DataFrame:
@@ -53,7 +52,7 @@ def product_performance(fact_order_items: DataFrame, products: DataFrame) -> Dat
     Names are compared exactly. The product list is broadcast after a size
     check, so items are never shuffled by their (skewed) product.
     """
-    names = broadcast_if_small(products.select("product_id", "product_name"))
+    names = products.select("product_id", "product_name")
     return (fact_order_items.join(names, "product_id", "inner")
             .groupBy("product_name")
             .agg(F.count(F.lit(1)).alias("units"),
@@ -109,7 +108,7 @@ def cross_sell_pairs(items: DataFrame, products: DataFrame) -> DataFrame:
     it holds, and the pair count per order is bounded by the size of the
     product list.
     """
-    names = broadcast_if_small(products.select("product_id", "product_name"))
+    names = products.select("product_id", "product_name")
     named = items.select("order_id", "product_id", "is_primary_item").join(names, "product_id")
     primary = (named.where(F.col("is_primary_item"))
                .select("order_id", F.col("product_name").alias("primary_product")).distinct())

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import count_true
-from shoplens.functions.joins import broadcast_if_small
 from shoplens.schemas import (
     FOREIGN_KEYS, ITEMS, MARKETING_COLUMNS, MAX_LENGTHS, ORDERS, PAGEVIEWS, PRIMARY_KEYS,
     PRODUCTS, REFUNDS, SESSIONS, columns,
@@ -86,8 +85,6 @@ def check_foreign_keys(store: Store) -> DataFrame:
         per_value = (store.table(child).where(F.col(col).isNotNull())
                      .groupBy(col).agg(F.count(F.lit(1)).alias("n")))
         parent_keys = store.table(parent).select(F.col(PRIMARY_KEYS[parent]).alias(col)).distinct()
-        if parent == PRODUCTS:
-            parent_keys = broadcast_if_small(parent_keys)
         orphans = per_value.join(parent_keys, col, "left_anti")
         parts.append(orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint")
                                  .alias("violation_count"))

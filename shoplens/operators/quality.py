@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import count_true, is_blank, is_marker
-from shoplens.functions.joins import broadcast_if_small, join_unique_parent
+from shoplens.functions.joins import join_spread
 from shoplens.schemas import (
     ITEMS, MARKETING_COLUMNS, MONEY_SUM, ORDERS, PAGEVIEWS, PRODUCTS, REFUNDS, SESSIONS,
 )
@@ -47,7 +47,7 @@ def dq_order_links(store: Store) -> DataFrame:
     sessions = (store.sessions.groupBy("website_session_id")
                 .agg(F.min("user_id").alias("s_user_lo"), F.max("user_id").alias("s_user_hi"),
                      F.lit(True).alias("s_found")))
-    products = broadcast_if_small(_keys(store.products, "product_id", "primary_product_id"))
+    products = _keys(store.products, "product_id", "primary_product_id")
     o = (store.orders.select("website_session_id", "primary_product_id", "user_id")
          .join(sessions, "website_session_id", "left")
          .join(products, "primary_product_id", "left"))
@@ -60,7 +60,7 @@ def dq_order_links(store: Store) -> DataFrame:
 def dq_item_links(store: Store) -> DataFrame:
     """Items whose order or product does not exist."""
     orders = _keys(store.orders, "order_id", "order_id")
-    products = broadcast_if_small(_keys(store.products, "product_id", "product_id"))
+    products = _keys(store.products, "product_id", "product_id")
     i = (store.items.select("order_id", "product_id")
          .join(orders, "order_id", "left")
          .join(products, "product_id", "left"))
@@ -77,10 +77,10 @@ def dq_pageview_links(store: Store) -> DataFrame:
     """Pageviews with no session, or strictly earlier than their session.
 
     Each pageview row is compared with its session's start, so a session
-    holding a large share of all pageviews is joined apart (see
-    ``join_unique_parent``).
+    holding a large share of all pageviews is dealt to several tasks (see
+    ``join_spread``).
     """
-    p = join_unique_parent(store.pageviews.select("website_session_id", "created_at"),
+    p = join_spread(store.pageviews.select("website_session_id", "created_at"),
                            _session_starts(store.sessions), "website_session_id", "left")
     return _issue_count(p, PAGEVIEW_LINKS,
                         F.col("s_found").isNull() | (F.col("created_at") < F.col("session_at")))

@@ -360,3 +360,56 @@ def channel_mix_by_period(fact_sessions: DataFrame, grain: str = "month") -> Dat
                        pct("gross_revenue_usd", F.sum("gross_revenue_usd").over(in_period))
                        .alias("revenue_share_pct"))
             .orderBy(f"session_{grain}", F.desc("sessions"), "traffic_source"))
+
+
+def traffic_by_year(fact_sessions: DataFrame) -> DataFrame:
+    """Per calendar year: sessions, conversion and revenue per session, with growth of both
+    traffic and revenue per session on the nearest earlier year that has sessions."""
+    before = Window.orderBy("session_year")  # one row per year
+
+    def grown(name: str) -> Column:
+        last = F.lag(name).over(before)
+        return F.when(last != 0, (F.col(name) - last) * 100.0 / last).cast("double")
+
+    return (fact_sessions.groupBy(F.year("session_date").alias("session_year"))
+            .agg(_count().alias("sessions"),
+                 F.sum("is_converted").cast("bigint").alias("converted_sessions"),
+                 money_sum("gross_revenue_usd").alias("gross_revenue_usd"))
+            .select("session_year", "sessions", "converted_sessions",
+                    pct("converted_sessions", "sessions").alias("conversion_pct"),
+                    "gross_revenue_usd",
+                    ratio("gross_revenue_usd", "sessions").alias("revenue_per_session_usd"))
+            .withColumns({f"{n}_growth_pct": grown(c) for n, c in (
+                ("sessions", "sessions"), ("revenue_per_session", "revenue_per_session_usd"))}))
+
+
+def refund_rate_by_sale_year(fact_order_items: DataFrame, products: DataFrame) -> DataFrame:
+    """Refunded items over items sold, per product and calendar year of the sale."""
+    per = (fact_order_items.groupBy("product_id", F.year("order_date").alias("order_year"))
+           .agg(_count().alias("items_sold"), F.sum("is_refunded").cast("bigint").alias("refunded_items")))
+    return (per.join(_product_names(products), "product_id", "left")
+            .select("product_id", "order_year", "product_name", "items_sold", "refunded_items",
+                    pct("refunded_items", "items_sold").alias("refund_rate_pct")))
+
+
+def landing_page_head_to_head(fact_sessions: DataFrame, other: str = "/home") -> DataFrame:
+    """Bounce and conversion of each landing page beside those of ``other``, per device.
+
+    Only days count on which both pages received sessions from the device, so it
+    doesn't matter when a page ran. Figures are totals over those days.
+    """
+    daily = (fact_sessions.where("pageview_count > 0")
+             .groupBy("landing_page", "device_type", "session_date")
+             .agg(_count().alias("n"), F.sum("is_bounce").alias("bounced"),
+                  F.sum("is_converted").alias("converted")))
+    rival = daily.where(F.col("landing_page") == other).select(
+        "device_type", "session_date", *[F.col(c).alias(f"other_{c}") for c in ("n", "bounced", "converted")])
+    figures = ["n", "bounced", "converted", "other_n", "other_bounced", "other_converted"]
+    return (daily.where(F.col("landing_page") != other).join(rival, ["device_type", "session_date"])
+            .groupBy("landing_page", "device_type")
+            .agg(_count().alias("shared_days"), *[F.sum(c).cast("bigint").alias(c) for c in figures])
+            .select("landing_page", "device_type", "shared_days", F.col("n").alias("sessions"),
+                    pct("bounced", "n").alias("bounce_pct"), pct("converted", "n").alias("conversion_pct"),
+                    F.col("other_n").alias("other_sessions"),
+                    pct("other_bounced", "other_n").alias("other_bounce_pct"),
+                    pct("other_converted", "other_n").alias("other_conversion_pct")))

@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import as_money, money_sum
-from shoplens.functions.joins import join_unique_parent
 from shoplens.operators.cleaning import normalize_missing
 from shoplens.sources.store import Store
 
@@ -97,7 +96,7 @@ def fact_orders(store: Store) -> DataFrame:
     o = store.orders
     refund = F.coalesce(F.col("refund_amount_usd"), F.lit(0)).cast("decimal(22,2)")
     gross, cogs = F.col("price_usd"), F.col("cogs_usd")
-    return (join_unique_parent(o, sessions, "website_session_id", "inner")
+    return (o.join(sessions, "website_session_id")
             .join(refunds, "order_id", "left")
             .select(
                 "order_id", "created_at",
@@ -127,7 +126,7 @@ def fact_order_items(store: Store) -> DataFrame:
     i = store.items
     refund = F.coalesce(F.col("refund_amount_usd"), F.lit(0)).cast("decimal(22,2)")
     gross, cogs = F.col("price_usd"), F.col("cogs_usd")
-    return (join_unique_parent(i, orders, "order_id", "inner")
+    return (i.join(orders, "order_id")
             .join(refunds, "order_item_id", "left")
             .select(
                 "order_item_id", "order_id", "product_id", "is_primary_item", "created_at",
@@ -153,7 +152,7 @@ def fact_refunds(store: Store) -> DataFrame:
     items = store.items.select("order_item_id", "product_id")
     orders = store.orders.select(
         "order_id", "user_id", F.to_date("created_at").alias("order_date"))
-    refunds = join_unique_parent(distinct_refunds(store.refunds), items, "order_item_id", "inner")
+    refunds = distinct_refunds(store.refunds).join(items, "order_item_id")
     return (refunds.join(orders, "order_id", "inner")
             .select(
                 "order_item_refund_id", "order_item_id", "order_id", "product_id", "user_id",

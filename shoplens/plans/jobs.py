@@ -435,3 +435,15 @@ def streaming_daily_sales(spark: SparkSession, path: str) -> DataFrame:
                                   STREAM_FILES_PER_BATCH)
     rollups.run_rollup(rollups.daily_sales(source), output, checkpoint)
     return rollups.current_rollup(spark, output, ["order_date"], rollups.DAILY_SALES_SCHEMA)
+
+
+def traffic_by_year(spark: SparkSession, path: str) -> DataFrame:
+    return reports.traffic_by_year(fact_sessions(spark, path))
+
+
+def refund_rate_by_sale_year(spark: SparkSession, path: str) -> DataFrame:
+    return reports.refund_rate_by_sale_year(fact_order_items(spark, path), read_store(spark, path).products)
+
+
+def landing_page_head_to_head(spark: SparkSession, path: str) -> DataFrame:
+    return reports.landing_page_head_to_head(fact_sessions(spark, path))

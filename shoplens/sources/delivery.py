@@ -27,16 +27,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.functions.columns import nullify_marker
-from shoplens.functions.joins import broadcast_if_small
 from shoplens.schemas import (
     DELIVERY_TABLES, DELIVERY_TO_STORE, MARKETING_COLUMNS, SCHEMAS,
 )
 
 # One CSV field preceded by its comma: a quoted field (quotes doubled inside)
-# that ends at a comma or the line end, or any run of non-commas. Each line
+# that ends at a comma or the line end, or any run of non-commas. Possessive
+# quantifiers keep the matcher from recursing once per character. Each line
 # is matched with a comma put in front, so every field, empty or not,
 # consumes at least that comma.
-FIELD_PATTERN = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*)'
 
 ID_PATTERN = r"^-?[0-9]+$"
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
@@ -56,7 +56,7 @@ def split_fields(line: Column) -> Column:
     loses the wrapping quotes, keeps its commas and has each doubled quote
     turned into one. Empty fields stay empty strings; nothing is trimmed.
     """
-    text = F.regexp_replace(line, "\r$", "")
+    text = F.regexp_replace(line, r"\r\z", "")
     raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1)
     return F.transform(raw, lambda f: F.when(
         f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
@@ -132,12 +132,11 @@ def checked_lines(lines: DataFrame, tables=DELIVERY_TABLES) -> DataFrame:
     """Data lines of the given tables, split, with ``ragged`` and ``failed_column``.
 
     One pass over the lines checks every table: the rules of a line's table
-    are picked by a CASE on its table name. Header widths are one row per
-    file and are broadcast after a size check.
+    are picked by a CASE on its table name. Header widths are one row per file.
     """
     lines = lines_of(lines, tables)
     raw = (read_raw_csv(lines).where(F.col("table_name").isin(*tables))
-           .join(broadcast_if_small(header_widths(lines)), "file_name", "left"))
+           .join(header_widths(lines), "file_name", "left"))
     ragged = F.size("fields") != F.coalesce(F.col("header_width"), F.lit(-1))
     failed = None
     for t in tables:
@@ -229,7 +228,7 @@ def read_delivery_files(spark, path: str) -> DataFrame:
     blocks = (blocks.withColumn("lines_before",
                                 F.coalesce(F.sum("lines").over(earlier), F.lit(0)))
               .drop("lines"))
-    numbered = text.join(broadcast_if_small(blocks), ["file_path", "block_start"])
+    numbered = text.join(blocks, ["file_path", "block_start"])
     start = F.locate(marker, F.col("file_path")) + F.lit(len(marker))
     return numbered.select(
         F.url_decode(F.substr(F.col("file_path"), start)).alias("file_name"),

@@ -24,19 +24,20 @@ from shoplens.sources.delivery import (
 )
 from shoplens.sources.store import read_store
 
-# How many failing lines or rules an error message names.
-REPORTED_FAILURES = 20
+# How many failures an error message quotes; all of them are stored.
+QUOTED = 20
 
 
 class LoadRefused(RuntimeError):
-    """The delivery was not published; carries a count and examples of the failures."""
+    """The delivery was not published; every failure is a row of the table at ``location``."""
 
-    def __init__(self, reason: str, failures: list[Row], total: int):
+    def __init__(self, reason: str, failures: list[Row], total: int, location: str):
         self.reason = reason
         self.failures = failures
         self.total = total
+        self.location = location
         shown = "; ".join(str(r.asDict()) for r in failures)
-        super().__init__(f"load refused, {reason}: {total} failure(s), e.g. {shown}")
+        super().__init__(f"load refused, {reason}: {total} failure(s), all kept at {location}, e.g. {shown}")
 
 
 def store_row_counts(spark: SparkSession, store_path: str) -> DataFrame:
@@ -57,43 +58,48 @@ def _holds_rows(spark: SparkSession, store_path: str) -> bool:
     return any(not store.table(t).isEmpty() for t in STORE_TABLES)
 
 
+def _refuse_any(spark: SparkSession, failures: DataFrame, reason: str, target: str,
+                version: str) -> None:
+    """Store all failures beside the target; raise ``LoadRefused`` if there are any."""
+    location = f"{target.rstrip('/')}-refused/{version}/{reason.split()[0]}"
+    failures.write.parquet(location)
+    kept = spark.read.schema(failures.schema).parquet(location)
+    total = kept.count()
+    if total:
+        raise LoadRefused(reason, kept.orderBy(*kept.columns[:2]).limit(QUOTED).collect(), total, location)
+
+
 def load_tables(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:
     """Load delivered lines into the store at ``target``, all six tables or none.
 
     Steps: skip if the target holds rows; fail on any line that does not
     parse or cast; write the typed tables into an unpublished version; check
     column rules, keys and references on what was written; publish. Returns
-    one row count per table. Raises ``LoadRefused`` naming the failures when
-    it refuses; the unpublished version is then removed.
+    one row count per table. When it refuses, all failures are stored beside the
+    target and ``LoadRefused`` says where. On any error the unpublished version is removed.
     """
     existing = published_store_path(spark, target)
     if existing is not None and _holds_rows(spark, existing):
         return store_row_counts(spark, existing)
 
+    version = publish.new_version()
     checked = checked_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        failures = csv_cast_failures(lines, checked)
-        total = failures.count()
-        if total:
-            raise LoadRefused("lines that do not parse or cast",
-                              failures.orderBy("file_name", "line_no")
-                              .limit(REPORTED_FAILURES).collect(), total)
+        _refuse_any(spark, csv_cast_failures(lines, checked), "lines that do not parse or cast",
+                    target, version)
         tables = {DELIVERY_TO_STORE[t]: typed_rows(lines, t, checked) for t in DELIVERY_TABLES}
-        version = publish.new_version()
         publish.write_version(tables, target, version)
+        written = read_store(spark, publish.version_dir(target, version))
+        _refuse_any(spark, check_column_constraints(written)
+                    .unionByName(check_primary_keys(written))
+                    .unionByName(check_foreign_keys(written))
+                    .where(F.col("violation_count") > 0), "rule, key or reference violations",
+                    target, version)
+    except BaseException:
+        publish.discard_version(spark, target, version)
+        raise
     finally:
         checked.unpersist()
-
-    written = read_store(spark, publish.version_dir(target, version))
-    violations = (check_column_constraints(written)
-                  .unionByName(check_primary_keys(written))
-                  .unionByName(check_foreign_keys(written))
-                  .where(F.col("violation_count") > 0))
-    found = violations.collect()
-    if found:
-        publish.discard_version(spark, target, version)
-        raise LoadRefused("rule, key or reference violations", found[:REPORTED_FAILURES],
-                          sum(r.violation_count for r in found))
     publish.commit_version(spark, target, version, list(tables))
     return store_row_counts(spark, publish.version_dir(target, version))
 

@@ -1,36 +1,23 @@
-"""Join helpers give the same rows as a plain join, hot keys included."""
+"""The spread join gives the same rows as a plain join, hot keys included."""
 
 from __future__ import annotations
 
 import pytest
 
-from shoplens.functions.joins import broadcast_if_small, join_unique_parent
+from shoplens.functions import joins
 from tests.compare import assert_same_rows
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
-@pytest.mark.parametrize("hot_rows", [0, 2, 1000])
-def test_split_join_equals_plain_join(spark, how, hot_rows):
+@pytest.mark.parametrize("share", [1, 3, 1000])
+def test_spread_join_equals_plain_join(spark, monkeypatch, how, share):
     # Key 1 is hot, key 4 has no parent, one child row has no key.
+    monkeypatch.setattr(joins, "HOT_SHARE", share)
     child = spark.createDataFrame(
-        [(1, "a")] * 5 + [(2, "b"), (2, "c"), (3, "d"), (4, "orphan"), (None, "nokey")],
+        [(1, "a")] * 5 + [(1, "z"), (2, "b"), (2, "c"), (3, "d"), (4, "orphan"), (None, "nokey")],
         "k long, v string")
     parent = spark.createDataFrame([(1, "p1"), (2, "p2"), (3, "p3"), (5, "unused")],
                                    "k long, p string")
-    got = join_unique_parent(child, parent, "k", how, hot_rows=hot_rows, min_bytes=0)
+    got = joins.join_spread(child, parent, "k", how)
     assert_same_rows(got.select("k", "v", "p").collect(),
                      child.join(parent, "k", how).select("k", "v", "p").collect())
-
-
-def test_broadcast_only_below_the_bound(spark):
-    small, big = spark.range(10), spark.range(100)
-    assert broadcast_if_small(big, max_rows=50) is big
-    assert broadcast_if_small(small, max_rows=50) is not small
-
-
-def test_small_child_is_joined_plainly(spark):
-    child = spark.range(5).selectExpr("1L AS k", "'a' AS v")
-    parent = spark.range(1).selectExpr("1L AS k", "'p' AS p")
-    plan = join_unique_parent(child, parent, "k", "inner", hot_rows=0)._jdf.queryExecution() \
-        .optimizedPlan().toString()
-    assert "Union" not in plan
