@@ -40,11 +40,12 @@ def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with personal data replaced by its kind and ``n_chars`` as it then is."""
-    spans = private_data.private_spans(F.col("text"), private_data.train_spans(docs))
-    text = private_data.masked(F.col("text"), F.col("_spans"))
-    return (docs.withColumn("_spans", spans).withColumn("text", text)
-            .withColumn("n_chars", F.when(F.size("_spans") > 0, F.length("text").cast("long"))
-                        .otherwise(F.col("n_chars"))).select(docs.columns))
+    text = private_data.masked(F.col("text"), private_data.train_spans(docs))
+    changed = F.col("_masked") != F.col("text")
+    return (docs.withColumn("_masked", text)
+            .withColumns({"text": F.col("_masked"),
+                          "n_chars": F.when(changed, F.length("_masked").cast("long")).otherwise(F.col("n_chars"))})
+            .select(docs.columns))
 
 
 def sample_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -22,8 +22,8 @@ MIX = {
     "topic": {"licence": 0.05, "contact": 0.05, "*": 0.9},
 }
 TOPICS = {
-    "licence": r"(?i)\b(licen[cs]ed?|copyright|all rights reserved)\b",
-    "contact": r"@|\+[0-9]",
+    "licence": r"[Ll]icen[cs]e|[Cc]opyright|[Aa]ll rights reserved",
+    "contact": r"@|\+[0-9]|<(?:email|phone)>",
 }
 
 
@@ -88,7 +88,7 @@ def personal_data(spark: SparkSession, path: str) -> DataFrame:
 def mixed(docs: DataFrame) -> DataFrame:
     """``docs`` with the weight, chance and decision of the training mix."""
     return mixture.with_mixing(docs, MIX, mixture.token_count(F.col("text")),
-                               columns={"topic": mixture.topic_of(F.col("text"), TOPICS)})
+                               columns={"topic": mixture.topic_of(F.col("text"), TOPICS)}, trim=4.0)
 
 
 def training_mix(spark: SparkSession, path: str) -> DataFrame:

@@ -64,7 +64,7 @@ def rake(tokens: np.ndarray, targets: list[np.ndarray], rounds: int = 200,
 
 def with_mixing(docs: DataFrame, targets: Targets, tokens: Column, seed: int = 0,
                 id_col: str = "doc_id", columns: Mapping[str, Column] | None = None,
-                prefix: str = "mix_") -> DataFrame:
+                prefix: str = "mix_", trim: float = 20.0) -> DataFrame:
     """``docs`` with the columns ``mix_weight``, ``mix_probability`` and ``mix_keep``.
 
     ``targets`` gives the share of each category by dimension; ``*`` stands for all
@@ -87,7 +87,7 @@ def with_mixing(docs: DataFrame, targets: Targets, tokens: Column, seed: int = 0
     have = np.zeros(shape)
     for row in sums:
         have.flat[row["cell"]] = float(row["tokens"] or 0)
-    weights = rake(have, shares)
+    weights = rake(have, shares, trim=trim)
     largest = max([weights.flat[r["cell"]] for r in sums if r["tokens"]], default=1.0)
     weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights.flat]), cell + 1)
     chance = F.least(F.lit(1.0), weight / F.lit(float(largest)))

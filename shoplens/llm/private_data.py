@@ -12,11 +12,11 @@ proposed ones. A rule's span is always kept.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -190,19 +190,20 @@ def train_spans(docs: DataFrame, text_col: str = "text") -> SpanModel:
     accepts nothing beside the rules' spans.
     """
 
-    def patterns(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            rows = []
-            for text in frame["text"].dropna():
+    def patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = Counter()
+        for batch in batches:
+            for text in batch["text"]:
+                text = text.as_py() or ""
                 found = rule_spans(text)
-                rows += [(*votes(text, s, rule), *form(text, s)) for rule, spans in
-                         ((True, found), (False, proposed_spans(text, found))) for s in spans]
-            counted = pd.DataFrame(rows, columns=names, dtype="int32")
-            yield counted.groupby(names, as_index=False).size().rename(columns={"size": "n"})
+                for rule, spans in (True, found), (False, proposed_spans(text, found)):
+                    seen.update((*votes(text, s, rule), *form(text, s)) for s in spans)
+        rows = np.array([[*k, n] for k, n in seen.items()], np.int64).reshape(-1, len(names) + 1)
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in rows.T], names=[*names, "n"])
 
     names = [*(f"vote{k}" for k in range(4)), *(f"form{k}" for k in range(6))]
-    schema = ", ".join(f"{n} int" for n in names) + ", n long"
-    seen = (docs.select(F.col(text_col).alias("text")).mapInPandas(patterns, schema)
+    schema = ", ".join(f"{n} long" for n in [*names, "n"])
+    seen = (docs.select(F.col(text_col).alias("text")).mapInArrow(patterns, schema)
             .groupBy(names).agg(F.sum("n").alias("n")).orderBy(names).toPandas())
     traits = _encoded(np.zeros((1, 6), int)).shape[1]
     if seen.empty:
@@ -248,20 +249,23 @@ def private_spans(text: Column, model: SpanModel) -> Column:
     return spans(text)
 
 
-def masked(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind in angle brackets; overlapping spans
-    are replaced together, under the kind of the first. A null text stays null."""
+def masked(text: Column, model: SpanModel) -> Column:
+    """The text with each span of personal data replaced by its kind in angle brackets.
+
+    Overlapping spans are replaced together, under the kind of the first. A null text stays null.
+    """
 
     @F.arrow_udf("string")
-    def replace(texts: pa.Array, found: pa.Array) -> pa.Array:
-        out = []
-        for t, own in zip(texts, found):
-            t, parts, done = t.as_py(), [], 0
-            for s in sorted(own.as_py() or (), key=lambda s: (s["start"], -s["end"])):
-                if s["start"] >= done:
-                    parts += [t[done:s["start"]], f"<{s['kind']}>"]
-                done = max(done, s["end"])
-            out.append(t if t is None else "".join(parts) + t[done:])
-        return pa.array(out, pa.string())
-
-    return F.when(F.size(spans) > 0, replace(text, spans)).otherwise(text)
+    def replace(texts: pa.Array) -> pa.Array:
+        return pa.array([masked_text(t.as_py(), model) for t in texts], pa.string())
+
+    return replace(text)
+
+
+def masked_text(text: str | None, model: SpanModel) -> str | None:
+    parts, done = [], 0
+    for s in sorted(spans_of(text, model), key=lambda s: (s["start"], -s["end"])):
+        if s["start"] >= done:
+            parts += [text[done:s["start"]], f"<{s['kind']}>"]
+        done = max(done, s["end"])
+    return "".join([*parts, text[done:]]) if parts else text

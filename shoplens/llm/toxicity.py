@@ -26,7 +26,7 @@ MAX_PER_CLASS = 6000
 MIN_TEXTS = 4
 MIN_RATIO = 1.5
 MIN_SIGMAS = 3.0
-PIECE = 1 << 20
+PIECE = 1 << 17
 
 
 class ToxicityModel(NamedTuple):
@@ -35,7 +35,7 @@ class ToxicityModel(NamedTuple):
 
 
 def _buckets(text: bytes) -> Iterator[np.ndarray]:
-    """Buckets of all n-grams of a text, order by order, a megabyte of it at a time."""
+    """Buckets of all n-grams of a text, order by order, a part of it at a time."""
     for begin in range(0, max(1, len(text)), PIECE):
         codes = np.frombuffer(text[begin:begin + PIECE + max(ORDERS) - 1], np.uint8).astype(np.uint64)
         gram = codes

@@ -45,7 +45,7 @@ def test_spans_and_masks(spark):
     docs = spark.createDataFrame([(t, 1) for t in texts], "text string, kind int")
     model = pd_.train_spans(docs)
     got = docs.withColumn("spans", pd_.private_spans(F.col("text"), model)).withColumn(
-        "masked", pd_.masked(F.col("text"), F.col("spans"))).collect()
+        "masked", pd_.masked(F.col("text"), model)).collect()
     for r in got:
         rule = {(s.kind, s.start, s.end) for s in r.spans if s.rule}
         assert rule == plain(r.text)
