@@ -21,9 +21,10 @@ MIX = {
     "lang": {"en": 0.58, "de": 0.15, "fr": 0.15, "es": 0.12},
     "topic": {"licence": 0.05, "contact": 0.05, "*": 0.9},
 }
+# Phrases by topic; a first letter is left out where its case varies.
 TOPICS = {
-    "licence": r"[Ll]icen[cs]e|[Cc]opyright|[Aa]ll rights reserved",
-    "contact": r"@|\+[0-9]|<(?:email|phone)>",
+    "licence": ("icense", "icence", "opyright", "ights reserved"),
+    "contact": ("@", "+", "<email>", "<phone>"),
 }
 
 

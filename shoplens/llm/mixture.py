@@ -7,7 +7,7 @@ document is then kept with the chance its cell was given.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -17,12 +17,13 @@ OTHER = "*"
 Targets = Mapping[str, Mapping[str, float]]
 
 
-def topic_of(text: Column, topics: Mapping[str, str]) -> Column:
-    """The topic whose pattern matches a text most often, the first named if several do,
-    or ``*`` if none matches."""
-    counts = [F.struct(F.regexp_count(F.coalesce(text, F.lit("")), F.lit(p)).alias("n"),
-                       F.lit(-k).alias("rank"), F.lit(name).alias("topic"))
-              for k, (name, p) in enumerate(topics.items())]
+def topic_of(text: Column, topics: Mapping[str, Sequence[str]]) -> Column:
+    """The topic whose phrases a text holds most often, the first named in a tie, or ``*`` if
+    it holds none. Phrases are compared as they stand, which takes no regular expression."""
+    size = F.octet_length(text)
+    counts = [F.struct(F.coalesce(sum(
+        (size - F.octet_length(F.replace(text, F.lit(p)))) / len(p.encode()) for p in phrases), F.lit(0.0)).alias("n"),
+        F.lit(-k).alias("rank"), F.lit(name).alias("topic")) for k, (name, phrases) in enumerate(topics.items())]
     best = F.array_max(F.array(*counts))
     return F.when(best["n"] > 0, best["topic"]).otherwise(OTHER)
 

@@ -43,7 +43,7 @@ def test_odd_rows(spark):
 
 
 def test_topic_and_tokens(spark):
-    topics = {"first": "aa", "second": "b"}
+    topics = {"first": ["aa"], "second": ["b"]}
     docs = spark.createDataFrame([("aa b",), ("aa b b",), ("c",), (None,), ("",)], "text string")
     got = docs.select(mixture.topic_of(F.col("text"), topics), mixture.token_count(F.col("text"))).collect()
     assert [tuple(r) for r in got] == [("first", 2), ("second", 3), ("*", 1), ("*", 0), ("*", 0)]
