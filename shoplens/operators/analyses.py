@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import growth_pct, money_sum, month_start, pct, ratio
+from shoplens.operators.measures import session_counts, sessions_counted
 
 
 def sales_kpis(fact_orders: DataFrame) -> DataFrame:
@@ -70,32 +71,32 @@ def traffic_conversion(fact_sessions: DataFrame) -> DataFrame:
     A null UTM value is a group of its own. Conversion counts sessions with an
     order, not orders.
     """
-    return (fact_sessions.groupBy("utm_source", "utm_campaign", "device_type")
-            .agg(F.count(F.lit(1)).alias("sessions"),
-                 F.sum("is_converted").cast("bigint").alias("converted_sessions"),
+    return (session_counts(fact_sessions).groupBy("utm_source", "utm_campaign", "device_type")
+            .agg(sessions_counted().alias("sessions"),
+                 F.sum("conversion_count").alias("converted_sessions"),
                  F.sum("order_count").cast("bigint").alias("orders"),
-                 pct(F.sum("is_converted"), F.count(F.lit(1))).alias("session_conversion_pct"),
-                 ratio(F.sum("gross_revenue_usd"), F.count(F.lit(1)))
+                 pct(F.sum("conversion_count"), sessions_counted()).alias("session_conversion_pct"),
+                 ratio(F.sum("gross_revenue_usd"), sessions_counted())
                  .alias("revenue_per_session_usd"))
             .orderBy(F.desc("sessions"), "utm_source", "utm_campaign", "device_type"))
 
 
 def landing_page_performance(fact_sessions: DataFrame) -> DataFrame:
     """Bounce and conversion per landing page and device, over sessions with a pageview."""
-    return (fact_sessions.where(F.col("pageview_count") > 0)
+    return (session_counts(fact_sessions).where("is_viewed")
             .groupBy("landing_page", "device_type")
-            .agg(F.count(F.lit(1)).alias("sessions"),
-                 pct(F.sum("is_bounce"), F.count(F.lit(1))).alias("bounce_pct"),
-                 pct(F.sum("is_converted"), F.count(F.lit(1))).alias("conversion_pct"))
+            .agg(sessions_counted().alias("sessions"),
+                 pct(F.sum("bounce_count"), sessions_counted()).alias("bounce_pct"),
+                 pct(F.sum("conversion_count"), sessions_counted()).alias("conversion_pct"))
             .orderBy(F.desc("sessions"), "landing_page", "device_type"))
 
 
 def repeat_vs_new(fact_sessions: DataFrame) -> DataFrame:
     """Sessions and conversion by the source's repeat-session flag, as stored."""
-    return (fact_sessions.groupBy("is_repeat_session")
-            .agg(F.count(F.lit(1)).alias("sessions"),
-                 F.sum("is_converted").cast("bigint").alias("converted_sessions"),
-                 pct(F.sum("is_converted"), F.count(F.lit(1))).alias("conversion_pct")))
+    return (session_counts(fact_sessions).groupBy("is_repeat_session")
+            .agg(sessions_counted().alias("sessions"),
+                 F.sum("conversion_count").alias("converted_sessions"),
+                 pct(F.sum("conversion_count"), sessions_counted()).alias("conversion_pct")))
 
 
 def cross_sell_pairs(items: DataFrame, products: DataFrame) -> DataFrame:

@@ -17,6 +17,42 @@ from shoplens.functions.columns import count_true, money_sum, ratio
 from shoplens.schemas import MONEY_SUM
 
 
+# All that session reports group and filter by.
+SESSION_GRAIN = ("session_date", "utm_source", "utm_campaign", "device_type",
+                 "is_repeat_session", "landing_page", "is_viewed")
+
+
+def session_counts(sessions: DataFrame) -> DataFrame:
+    """``sessions`` with the numbers that session reports add up.
+
+    A row of the session fact counts as one session. Rows made by
+    ``session_totals`` stand for many and have their numbers already.
+    """
+    if "session_count" in sessions.columns:
+        return sessions
+    return sessions.withColumns({
+        "is_viewed": F.col("pageview_count") > 0,
+        "session_count": F.lit(1),
+        "bounce_count": F.col("is_bounce"),
+        "conversion_count": F.col("is_converted")})
+
+
+def session_totals(fact_sessions: DataFrame) -> DataFrame:
+    """The session fact summed by day and by all that session reports group by.
+
+    A report gives the same figures on these rows as on the fact itself.
+    """
+    counts = ("session_count", "bounce_count", "conversion_count", "order_count")
+    return session_counts(fact_sessions).groupBy(*SESSION_GRAIN).agg(
+        *[F.sum(c).alias(c) for c in counts],
+        money_sum("gross_revenue_usd").alias("gross_revenue_usd"))
+
+
+def sessions_counted() -> Column:
+    """Number of sessions in a group of ``session_counts`` rows; 0 on empty input."""
+    return F.coalesce(F.sum("session_count"), F.lit(0)).cast("bigint")
+
+
 def _by(by) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in by]
 
@@ -104,6 +140,8 @@ def with_session_labels(fact_sessions: DataFrame) -> DataFrame:
 # Which date column each fact is filtered on, and whether a product filter reaches it.
 SLICE_DATE = {"fact_orders": "order_date", "fact_order_items": "order_date",
               "fact_refunds": "refund_date", "fact_sessions": "session_date"}
+# Items are dated by their order, the other facts by their own creation time.
+SLICE_BY_CREATION = ("fact_orders", "fact_refunds", "fact_sessions")
 SLICE_PRODUCT = ("fact_order_items", "fact_refunds")
 SLICE_USER = ("fact_orders", "fact_order_items", "fact_refunds", "fact_sessions")
 
@@ -117,6 +155,30 @@ def _keep(fact: DataFrame, col: str, keys) -> DataFrame:
     return fact.where(F.col(col).isin(list(keys)))
 
 
+def within_dates(fact: DataFrame, date: str, first: dt.date | None, last: dt.date | None,
+                 by_creation: bool = True) -> DataFrame:
+    """Rows of ``fact`` whose ``date`` lies between two days, both included; None is open.
+
+    ``by_creation`` tells that the date is that of ``created_at``. The range is then
+    put on that column too, as it is on the month of a published fact, so that the
+    scan can leave out what lies outside.
+    """
+    keep = []
+    if first is not None:
+        keep.append(F.col(date) >= F.lit(first))
+        if by_creation:
+            keep.append(F.col("created_at") >= F.lit(first).cast("timestamp_ntz"))
+        if "month" in fact.columns:
+            keep.append(F.col("month") >= F.trunc(F.lit(first), "month"))
+    if last is not None:
+        keep.append(F.col(date) <= F.lit(last))
+        if by_creation:
+            keep.append(F.col("created_at") < F.date_add(F.lit(last), 1).cast("timestamp_ntz"))
+        if "month" in fact.columns:
+            keep.append(F.col("month") <= F.lit(last))
+    return fact.where(reduce(Column.__and__, keep)) if keep else fact
+
+
 def slice_star(star: dict[str, DataFrame], date_from: dt.date | None = None,
                date_to: dt.date | None = None, product_ids=None, user_ids=None,
                session_filter: Column | None = None) -> dict[str, DataFrame]:
@@ -136,11 +198,8 @@ def slice_star(star: dict[str, DataFrame], date_from: dt.date | None = None,
         if not name.startswith("fact_"):
             continue
         if name in SLICE_DATE:
-            d = F.col(SLICE_DATE[name])
-            if date_from is not None:
-                fact = fact.where(d >= F.lit(date_from))
-            if date_to is not None:
-                fact = fact.where(d <= F.lit(date_to))
+            fact = within_dates(fact, SLICE_DATE[name], date_from, date_to,
+                                name in SLICE_BY_CREATION)
         if name in SLICE_PRODUCT:
             fact = _keep(fact, "product_id", product_ids)
         if name in SLICE_USER:

@@ -1,20 +1,26 @@
 """Report tables: the pages of the shop's sales, marketing, product and refund report.
 
-Each function aggregates one fact at the grain of its table. Shares of a
-total divide by a scalar subquery over the same fact, so no table is joined
-to another and no window gathers all groups into one task. Percentages run
-from 0 to 100 and rates from 0 to 1; both are doubles formed from sums.
+Each function aggregates one fact at the grain of its table. Session reports
+take the session fact or its ``session_totals``. Shares of a total divide by a
+scalar subquery, so no window gathers all groups into one task; only windows over
+periods have no key. Percentages run from 0 to 100 and rates from 0 to 1; both are
+doubles formed from sums.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import count_true, growth_pct, money_sum, pct, ratio
-from shoplens.operators.measures import item_type, with_session_labels
+from shoplens.operators.measures import (
+    item_type, session_counts, sessions_counted, with_session_labels, within_dates,
+)
 from shoplens.schemas import MONEY_SUM
 
+
 def _count() -> Column:
     return F.count(F.lit(1))
 
@@ -34,11 +40,11 @@ def summary_kpis(fact_orders: DataFrame, fact_sessions: DataFrame) -> DataFrame:
         money_sum("gross_revenue_usd").alias("gross_revenue_usd"),
         money_sum("refund_amount_usd").alias("refunds_usd"),
         money_sum("net_revenue_usd").alias("net_revenue_usd"))
-    s = fact_sessions.agg(
-        _count().alias("sessions"),
-        F.sum("is_converted").cast("bigint").alias("converted_sessions"),
-        F.sum("is_bounce").cast("bigint").alias("bounced_sessions"),
-        count_true(F.col("pageview_count") > 0).alias("viewed_sessions"),
+    s = session_counts(fact_sessions).agg(
+        sessions_counted().alias("sessions"),
+        F.sum("conversion_count").alias("converted_sessions"),
+        F.sum("bounce_count").alias("bounced_sessions"),
+        F.sum(F.when(F.col("is_viewed"), F.col("session_count"))).alias("viewed_sessions"),
         money_sum("gross_revenue_usd").alias("session_gross_usd"))
     k = _fold(o, s)
     return k.select(
@@ -89,11 +95,12 @@ def traffic_by_period(fact_sessions: DataFrame, grain: str = "month",
                       by=("device_type",)) -> DataFrame:
     """Sessions, conversion and gross revenue per session per period and optional breakdown."""
     period = F.trunc("session_date", grain).alias(f"session_{grain}")
-    return (fact_sessions.groupBy(period, *by)
-            .agg(_count().alias("sessions"),
-                 F.sum("is_converted").cast("bigint").alias("converted_sessions"),
-                 pct(F.sum("is_converted"), _count()).alias("conversion_pct"),
-                 ratio(F.sum("gross_revenue_usd"), _count()).alias("revenue_per_session_usd"))
+    return (session_counts(fact_sessions).groupBy(period, *by)
+            .agg(sessions_counted().alias("sessions"),
+                 F.sum("conversion_count").alias("converted_sessions"),
+                 pct(F.sum("conversion_count"), sessions_counted()).alias("conversion_pct"),
+                 ratio(F.sum("gross_revenue_usd"), sessions_counted())
+                 .alias("revenue_per_session_usd"))
             .orderBy(f"session_{grain}", *by))
 
 
@@ -108,7 +115,8 @@ def seasonality(fact_orders: DataFrame, years=(2022, 2023)) -> DataFrame:
     year = F.year("order_date")
     per_year = {y: F.coalesce(F.sum(F.when(year == y, F.col("gross_revenue_usd"))), F.lit(0))
                 for y in years}
-    monthly = (fact_orders.where(year.isin(years))
+    chosen = within_dates(fact_orders, "order_date", dt.date(years[0], 1, 1), dt.date(years[-1], 12, 31))
+    monthly = (chosen.where(year.isin(years))
                .groupBy(F.month("order_date").alias("month_number"))
                .agg(_count().alias("orders"),
                     money_sum("gross_revenue_usd").alias("gross_revenue_usd"),
@@ -124,11 +132,12 @@ def seasonality(fact_orders: DataFrame, years=(2022, 2023)) -> DataFrame:
 
 def device_performance(fact_sessions: DataFrame) -> DataFrame:
     """Per device as stored: sessions, share of all sessions, revenue and conversion."""
-    total = fact_sessions.agg(_count()).scalar()
-    return (fact_sessions.groupBy("device_type")
-            .agg(_count().alias("sessions"),
+    counted = session_counts(fact_sessions)
+    total = counted.agg(sessions_counted()).scalar()
+    return (counted.groupBy("device_type")
+            .agg(sessions_counted().alias("sessions"),
                  money_sum("gross_revenue_usd").alias("gross_revenue_usd"),
-                 F.sum("is_converted").alias("converted"))
+                 F.sum("conversion_count").alias("converted"))
             .select("device_type", "sessions",
                     pct("sessions", total).alias("session_share_pct"),
                     "gross_revenue_usd",
@@ -142,24 +151,40 @@ def _product_names(products: DataFrame) -> DataFrame:
     return products.select("product_id", "product_name")
 
 
+def _ranked(rows: DataFrame, by: str) -> DataFrame:
+    """``rows`` with ``rank`` by a column, highest first, ties sharing a rank.
+
+    Rows are dealt to tasks by ranges of the column, so ties meet in one task. A
+    rank is that inside the range plus the rows of all higher ranges. The dealt rows are
+    checkpointed: ranges are drawn from a sample and must not change in between.
+    """
+    dealt = (rows.repartitionByRange(F.desc(by)).withColumn("range", F.spark_partition_id())
+             .checkpoint())
+    higher = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    ranges = dealt.groupBy("range").agg(_count().alias("size")).select(
+        "range", F.coalesce(F.sum("size").over(higher), F.lit(0)).alias("before"))
+    inside = F.rank().over(Window.partitionBy("range").orderBy(F.desc(by)))
+    return (dealt.join(ranges, "range")
+            .withColumn("rank", (F.col("before") + inside).cast("int")).drop("range", "before"))
+
+
 def product_scorecard(fact_order_items: DataFrame, products: DataFrame) -> DataFrame:
     """Per product id: items, revenue, share and rank, gross margin and add-on share.
 
     Items are aggregated per product first; names are attached to the small
     per-product result, so namesakes stay apart and unknown ids get null.
-    The rank window runs over one row per product.
+    Total and ranks come from the per-product rows, so items are read once.
     """
-    total = fact_order_items.agg(F.sum("gross_revenue_usd")).scalar()
-    per = (fact_order_items.groupBy("product_id")
+    per = _ranked(fact_order_items.groupBy("product_id")
            .agg(_count().alias("items_sold"),
                 money_sum("gross_revenue_usd").alias("gross_revenue_usd"),
                 F.sum("cogs_usd").alias("cogs"),
-                count_true(~F.col("is_primary_item")).alias("addons")))
-    rank = F.rank().over(Window.orderBy(F.desc("gross_revenue_usd")))
+                count_true(~F.col("is_primary_item")).alias("addons")), "gross_revenue_usd")
+    total = per.agg(F.sum("gross_revenue_usd")).scalar()
     return (per.join(_product_names(products), "product_id", "left")
             .select("product_id", "product_name", "items_sold", "gross_revenue_usd",
                     pct("gross_revenue_usd", total).alias("revenue_share_pct"),
-                    rank.cast("int").alias("revenue_rank"),
+                    F.col("rank").alias("revenue_rank"),
                     pct(F.col("gross_revenue_usd") - F.col("cogs"), "gross_revenue_usd")
                     .alias("gross_margin_pct"),
                     pct("addons", "items_sold").alias("addon_share_pct"))
@@ -197,14 +222,14 @@ def marketing_scorecard(fact_sessions: DataFrame, by=("traffic_source",)) -> Dat
     ``by`` takes label columns (traffic_source, campaign, visitor_type) or any
     session column. Bounce divides by sessions with a pageview.
     """
-    labelled = with_session_labels(fact_sessions)
-    total = fact_sessions.agg(_count()).scalar()
+    labelled = with_session_labels(session_counts(fact_sessions))
+    total = labelled.agg(sessions_counted()).scalar()
     by = list(by)
     return (labelled.groupBy(*by)
-            .agg(_count().alias("sessions"),
-                 F.sum("is_converted").cast("bigint").alias("converted_sessions"),
-                 F.sum("is_bounce").alias("bounced"),
-                 count_true(F.col("pageview_count") > 0).alias("viewed"),
+            .agg(sessions_counted().alias("sessions"),
+                 F.sum("conversion_count").alias("converted_sessions"),
+                 F.sum("bounce_count").alias("bounced"),
+                 F.sum(F.when(F.col("is_viewed"), F.col("session_count"))).alias("viewed"),
                  money_sum("gross_revenue_usd").alias("gross_revenue_usd"))
             .select(*by, "sessions",
                     pct("sessions", total).alias("session_share_pct"),
@@ -222,9 +247,9 @@ def landing_page_device_mix(fact_sessions: DataFrame) -> DataFrame:
     Per (page, device) rows are formed first; the page totals are a window
     over those few rows per page.
     """
-    per = (fact_sessions.where(F.col("pageview_count") > 0)
+    per = (session_counts(fact_sessions).where("is_viewed")
            .groupBy("landing_page", "device_type")
-           .agg(_count().alias("sessions"), F.sum("is_converted").alias("converted")))
+           .agg(sessions_counted().alias("sessions"), F.sum("conversion_count").alias("converted")))
     page = Window.partitionBy("landing_page")
     return (per.withColumn("page_sessions", F.sum("sessions").over(page))
             .withColumn("page_converted", F.sum("converted").over(page))
@@ -247,12 +272,16 @@ def untagged_traffic_split(sessions: DataFrame) -> DataFrame:
 
 
 def refund_scorecard(fact_order_items: DataFrame, products: DataFrame) -> DataFrame:
-    """Per product id, on the sale clock: items sold, refunded items and rate, amount and share."""
-    total = fact_order_items.agg(F.sum("refund_amount_usd")).scalar()
+    """Per product id, on the sale clock: items sold, refunded items and rate, amount and share.
+
+    The per-product rows are checkpointed, so items are read once for them and their total.
+    """
     per = (fact_order_items.groupBy("product_id")
            .agg(_count().alias("items_sold"),
                 F.sum("is_refunded").cast("bigint").alias("refunded_items"),
-                money_sum("refund_amount_usd").alias("refund_amount_usd")))
+                money_sum("refund_amount_usd").alias("refund_amount_usd"))
+           .checkpoint())
+    total = per.agg(F.sum("refund_amount_usd")).scalar()
     return (per.join(_product_names(products), "product_id", "left")
             .select("product_id", "product_name", "items_sold", "refunded_items",
                     pct("refunded_items", "items_sold").alias("refund_rate_pct"),

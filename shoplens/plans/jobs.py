@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.functions.columns import month_start
 from shoplens.operators import (
@@ -339,7 +340,7 @@ def quality_report(spark: SparkSession, path: str) -> DataFrame:
                     target)
     report = publish.read_published(spark, target)["quality_report"]
     quality.enforce_quality_gate(report, target)
-    return report
+    return report.orderBy(F.desc("issue_count"), "check_name")
 
 
 # ---------------------------------------------------------------- delivery and load

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import analyses, reports
 from shoplens.operators.cleaning import normalize_missing
+from shoplens.operators.measures import session_totals
 from shoplens.operators.quality import QualityGateError, enforce_quality_gate, quality_report
 from shoplens.operators.star import STAR_VIEWS, build_star
 from shoplens.plans import publish
@@ -30,24 +31,35 @@ def _counts(tables: dict[str, DataFrame], name_col: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def register_views(tables: dict[str, DataFrame]) -> None:
-    """Expose tables to SQL clients of this session under their names."""
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
+def register_views(spark: SparkSession, target: str) -> None:
+    """Name the tables published under ``target`` for SQL, by views in the current database.
+
+    The views outlive the session, as far as its catalog does, and each refresh
+    turns them to the new version. A table of the same name there is an error.
+    """
+    version, names = publish.current_version(spark, target)
+    for name in names:
+        path = publish.table_path(target, version, name).replace("`", "``")
+        spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{path}`")
 
 
-# The date each published table is sliced by. Sorting within each task's
-# output (no shuffle) gives every Parquet row group a narrow date range, so
-# date filters pushed to the scan skip row groups.
-SLICE_DATES = {"dim_date": "calendar_date", "fact_orders": "order_date",
-               "fact_order_items": "order_date", "fact_refunds": "refund_date",
-               "fact_sessions": "session_date", "fact_pageviews": "pageview_date"}
+# The date each fact is sliced by. Facts are stored in one folder per month of it.
+SLICE_DATES = {"fact_orders": "order_date", "fact_order_items": "order_date",
+               "fact_refunds": "refund_date", "fact_sessions": "session_date",
+               "fact_pageviews": "pageview_date"}
 
 
-def publishable_star(store: Store) -> dict[str, DataFrame]:
-    """The star tables, each laid out by its slicing date within its files."""
-    return {name: df.sortWithinPartitions(SLICE_DATES[name]) if name in SLICE_DATES else df
-            for name, df in build_star(store).items()}
+def publish_star(spark: SparkSession, store: Store, target: str) -> None:
+    """Publish the star tables under ``target``, each fact with its ``month`` as folders.
+
+    Rows of a month are brought together before they are written, in as many
+    tasks as their size calls for, so a month has few files and none is too large.
+    """
+    tables = build_star(store)
+    for name, date in SLICE_DATES.items():
+        tables[name] = (tables[name].withColumn("month", F.trunc(date, "month"))
+                        .hint("rebalance", F.col("month")).sortWithinPartitions("month", date))
+    publish.publish(spark, tables, target, dict.fromkeys(SLICE_DATES, "month"))
 
 
 def register_star(spark: SparkSession, store: Store, target: str) -> DataFrame:
@@ -56,9 +68,9 @@ def register_star(spark: SparkSession, store: Store, target: str) -> DataFrame:
     A rerun publishes a new version that replaces the old one; rows are never
     appended. Returns ``(view_name, row_count)`` for the eight tables.
     """
-    publish.publish(spark, publishable_star(store), target)
+    publish_star(spark, store, target)
     star = publish.read_published(spark, target)
-    register_views(star)
+    register_views(spark, target)
     return _counts({n: star[n] for n in STAR_VIEWS}, "view_name")
 
 
@@ -69,6 +81,7 @@ def report_tables(star, products: DataFrame,
     ``star`` maps star table names to DataFrames, plus ``order_items`` (raw
     items, for cross-selling) and ``pageviews`` (raw or distinct pageviews,
     for page popularity); a table is looked up only by the reports that need it.
+    ``fact_sessions`` may be given as its ``session_totals``.
     """
     def fo():
         return star["fact_orders"]
@@ -123,16 +136,20 @@ def refresh_reports(spark: SparkSession, store: Store, star_target: str,
 
     The star is published first when ``star_target`` holds none. Cross-sell
     pairs read the raw items, as their definition needs items whose order may
-    be missing. Returns ``(output_name, row_count)``.
+    be missing. The session fact is read once, into totals that all session
+    reports share. Returns ``(output_name, row_count)``.
     """
     star = publish.read_published(spark, star_target)
     if star is None:
-        publish.publish(spark, publishable_star(store), star_target)
+        publish_star(spark, store, star_target)
         star = publish.read_published(spark, star_target)
-    star = dict(star, order_items=store.items, pageviews=star["fact_pageviews"])
+    totals_target = f"{reports_target}/session_totals"
+    publish.publish(spark, {"session_totals": session_totals(star["fact_sessions"])}, totals_target)
+    star = dict(star, order_items=store.items, pageviews=star["fact_pageviews"],
+                fact_sessions=publish.read_published(spark, totals_target)["session_totals"])
     publish.publish(spark, report_tables(star, store.products, store.sessions), reports_target)
     published = publish.read_published(spark, reports_target)
-    register_views(published)
+    register_views(spark, reports_target)
     return _counts(published, "output_name")
 
 

@@ -83,7 +83,7 @@ def current_rollup(spark: SparkSession, output: str, keys: list[str],
     if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
         return spark.createDataFrame([], schema)
     values = [f.name for f in schema.fields if f.name not in keys]
-    newest = F.max_by(F.struct(*values), "batch_id").alias("v")
+    newest = F.max_by(F.struct(*values), F.col("batch_id").cast("long")).alias("v")
     return (spark.read.parquet(output).groupBy(*keys).agg(newest)
             .select(*keys, *[F.col(f"v.{c}").alias(c) for c in values]))
 
