@@ -50,8 +50,7 @@ def monthly_sales_growth(fact_orders: DataFrame) -> DataFrame:
 def product_performance(fact_order_items: DataFrame, products: DataFrame) -> DataFrame:
     """Item sales per product name; products sharing a name merge.
 
-    Names are compared exactly. The product list is broadcast after a size
-    check, so items are never shuffled by their (skewed) product.
+    Names are compared exactly.
     """
     names = products.select("product_id", "product_name")
     return (fact_order_items.join(names, "product_id", "inner")

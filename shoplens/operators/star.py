@@ -12,9 +12,7 @@ Rules the facts keep:
 * The landing page of a session is its pageview with the lowest id, not the
   earliest one.
 * Row-level joins to a parent (an order to its session, an item to its order,
-  a refund to its item) join the rows of a very frequent key apart, against a
-  broadcast of that key's parent, so one key cannot fill one task. A refund's
-  order then holds only as many refunds as its items.
+  a refund to its item) are plain joins: a parent has few such children.
 """
 
 from __future__ import annotations

@@ -38,10 +38,13 @@ def register_views(spark: SparkSession, target: str) -> None:
     turns them to the new version. A table of the same name there is an error.
     """
     version, names = publish.current_version(spark, target)
-    for name in names:
+
+    def register(name: str) -> None:
         path = publish.table_path(target, version, name).replace("`", "``")
         spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{path}`")
 
+    publish.side_by_side(register, names)
+
 
 # The date each fact is sliced by. Facts are stored in one folder per month of it.
 SLICE_DATES = {"fact_orders": "order_date", "fact_order_items": "order_date",

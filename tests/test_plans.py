@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
+from shoplens.operators import measures
 from shoplens.plans import jobs, publish, refresh
 from shoplens.sources.store import read_store
 from tests.conftest import data_dir
@@ -33,11 +36,23 @@ def test_scan_reads_only_needed_columns(spark):
         "website_pageviews")[1].split("ReadSchema")[1].split("\n")[0]
 
 
+def test_date_ranges_reach_the_scan(spark, scratch):
+    assert "GreaterThanOrEqual(created_at,2022-01-01" in _plan(jobs.seasonality(spark, data_dir("sf0.001")))
+    refresh.publish_star(spark, read_store(spark, data_dir("sf0.001")), scratch)
+    star = publish.read_published(spark, scratch)
+    first, last = dt.date(2023, 1, 15), dt.date(2023, 2, 3)
+    for name, fact in measures.slice_star(star, first, last).items():
+        if name in measures.SLICE_DATE:
+            date = measures.SLICE_DATE[name]
+            assert "month" in _plan(fact).split("PartitionFilters: [")[1].split("]")[0]
+            assert fact.count() == star[name].where(f"{date} between '{first}' and '{last}'").count() > 0
+
+
 def test_register_star_replaces_on_rerun(spark, scratch):
     store = read_store(spark, data_dir("sf0.001"))
     first = {r.view_name: r.row_count for r in refresh.register_star(spark, store, scratch).collect()}
     second = {r.view_name: r.row_count
               for r in refresh.register_star(spark, store, scratch).collect()}
     assert first == second and len(first) == 8
-    assert spark.table("fact_orders").count() == first["fact_orders"]
+    assert spark.newSession().table("fact_orders").count() == first["fact_orders"]
     assert len(publish.read_published(spark, scratch)) == 8
