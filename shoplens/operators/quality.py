@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.columns import count_true, is_blank, is_marker
 from shoplens.functions.joins import join_spread
 from shoplens.schemas import (
-    ITEMS, MARKETING_COLUMNS, MONEY_SUM, ORDERS, PAGEVIEWS, PRODUCTS, REFUNDS, SESSIONS,
+    ITEMS, MARKETING_COLUMNS, MONEY_SUM, ORDERS, PAGEVIEWS, PRIMARY_KEYS, PRODUCTS, REFUNDS, SESSIONS,
 )
 from shoplens.sources.store import Store
 
@@ -31,9 +31,9 @@ UNNORMALIZED_MARKETING = "Sessions: unnormalized missing marketing fields"
 BLANK_DESCRIPTIONS = "Products/pageviews/sessions: empty descriptive fields"
 
 
-def _issue_count(df: DataFrame, name: str, condition) -> DataFrame:
-    return df.agg(count_true(condition).alias("issue_count")).select(
-        F.lit(name).alias("check_name"), "issue_count")
+def _faulty(df: DataFrame, key: str, condition) -> DataFrame:
+    """Each row's key as ``row_id`` and whether it is ``faulty``; a condition on a null isn't met."""
+    return df.select(F.col(key).alias("row_id"), F.coalesce(condition, F.lit(False)).alias("faulty"))
 
 
 def _keys(df: DataFrame, key: str, alias: str) -> DataFrame:
@@ -42,30 +42,27 @@ def _keys(df: DataFrame, key: str, alias: str) -> DataFrame:
         .withColumn(f"{alias}_found", F.lit(True))
 
 
-def dq_order_links(store: Store) -> DataFrame:
-    """Orders whose session or primary product is missing, or whose user differs from the session's."""
+def _order_links(store: Store) -> DataFrame:
     sessions = (store.sessions.groupBy("website_session_id")
                 .agg(F.min("user_id").alias("s_user_lo"), F.max("user_id").alias("s_user_hi"),
                      F.lit(True).alias("s_found")))
     products = _keys(store.products, "product_id", "primary_product_id")
-    o = (store.orders.select("website_session_id", "primary_product_id", "user_id")
+    o = (store.orders.select("order_id", "website_session_id", "primary_product_id", "user_id")
          .join(sessions, "website_session_id", "left")
          .join(products, "primary_product_id", "left"))
     user = F.col("user_id")
     bad = (F.col("s_found").isNull() | F.col("primary_product_id_found").isNull()
            | (F.col("s_user_lo") != user) | (F.col("s_user_hi") != user))
-    return _issue_count(o, ORDER_LINKS, bad)
+    return _faulty(o, "order_id", bad)
 
 
-def dq_item_links(store: Store) -> DataFrame:
-    """Items whose order or product does not exist."""
+def _item_links(store: Store) -> DataFrame:
     orders = _keys(store.orders, "order_id", "order_id")
     products = _keys(store.products, "product_id", "product_id")
-    i = (store.items.select("order_id", "product_id")
+    i = (store.items.select("order_item_id", "order_id", "product_id")
          .join(orders, "order_id", "left")
          .join(products, "product_id", "left"))
-    return _issue_count(i, ITEM_LINKS,
-                        F.col("order_id_found").isNull() | F.col("product_id_found").isNull())
+    return _faulty(i, "order_item_id", F.col("order_id_found").isNull() | F.col("product_id_found").isNull())
 
 
 def _session_starts(sessions: DataFrame) -> DataFrame:
@@ -73,54 +70,43 @@ def _session_starts(sessions: DataFrame) -> DataFrame:
             .agg(F.max("created_at").alias("session_at"), F.lit(True).alias("s_found")))
 
 
-def dq_pageview_links(store: Store) -> DataFrame:
-    """Pageviews with no session, or strictly earlier than their session.
-
-    Each pageview row is compared with its session's start, so a session
-    holding a large share of all pageviews is dealt to several tasks (see
-    ``join_spread``).
-    """
-    p = join_spread(store.pageviews.select("website_session_id", "created_at"),
-                           _session_starts(store.sessions), "website_session_id", "left")
-    return _issue_count(p, PAGEVIEW_LINKS,
-                        F.col("s_found").isNull() | (F.col("created_at") < F.col("session_at")))
+def _pageview_links(store: Store) -> DataFrame:
+    """A session holding a large share of all pageviews is dealt to several tasks (see ``join_spread``)."""
+    p = join_spread(store.pageviews.select("website_pageview_id", "website_session_id", "created_at"),
+                    _session_starts(store.sessions), "website_session_id", "left")
+    return _faulty(p, "website_pageview_id",
+                   F.col("s_found").isNull() | (F.col("created_at") < F.col("session_at")))
 
 
-def dq_order_before_session(store: Store) -> DataFrame:
-    """Orders strictly earlier than their session; orders without a session are not counted."""
-    o = (store.orders.select("website_session_id", "created_at")
+def _order_before_session(store: Store) -> DataFrame:
+    o = (store.orders.select("order_id", "website_session_id", "created_at")
          .join(_session_starts(store.sessions), "website_session_id", "inner"))
-    return _issue_count(o, ORDER_BEFORE_SESSION, F.col("created_at") < F.col("session_at"))
+    return _faulty(o, "order_id", F.col("created_at") < F.col("session_at"))
 
 
-def dq_refund_links(store: Store) -> DataFrame:
-    """Refunds whose item or order is missing, whose order differs from the item's,
-    or that predate the item."""
+def _refund_links(store: Store) -> DataFrame:
     items = (store.items.groupBy("order_item_id")
              .agg(F.min("order_id").alias("i_order_lo"), F.max("order_id").alias("i_order_hi"),
                   F.max("created_at").alias("item_at"), F.lit(True).alias("i_found")))
     orders = _keys(store.orders, "order_id", "order_id")
-    r = (store.refunds.select("order_item_id", "order_id", "created_at")
+    r = (store.refunds.select("order_item_refund_id", "order_item_id", "order_id", "created_at")
          .join(items, "order_item_id", "left")
          .join(orders, "order_id", "left"))
     order = F.col("order_id")
     bad = (F.col("i_found").isNull() | F.col("order_id_found").isNull()
            | (F.col("i_order_lo") != order) | (F.col("i_order_hi") != order)
            | (F.col("created_at") < F.col("item_at")))
-    return _issue_count(r, REFUND_LINKS, bad)
+    return _faulty(r, "order_item_refund_id", bad)
 
 
-def dq_over_refund(store: Store) -> DataFrame:
-    """Items whose refund rows, as given, add up to more than the item's price."""
+def _over_refund(store: Store) -> DataFrame:
     refunded = (store.refunds.groupBy("order_item_id")
                 .agg(F.sum("refund_amount_usd").alias("refunded")))
     i = store.items.select("order_item_id", "price_usd").join(refunded, "order_item_id", "inner")
-    return _issue_count(i, OVER_REFUND, F.col("refunded") > F.col("price_usd"))
+    return _faulty(i, "order_item_id", F.col("refunded") > F.col("price_usd"))
 
 
-def dq_order_item_totals(store: Store) -> DataFrame:
-    """Orders whose header disagrees with their items: count, price, cost, primary item
-    or primary product (the largest primary product id when there are several)."""
+def _order_item_totals(store: Store) -> DataFrame:
     primary = F.col("is_primary_item")
     items = (store.items.groupBy("order_id")
              .agg(F.count(F.lit(1)).alias("item_count"),
@@ -136,37 +122,110 @@ def dq_order_item_totals(store: Store) -> DataFrame:
            | (F.col("item_cogs") != F.col("cogs_usd"))
            | (F.col("primary_count") != 1)
            | (F.col("item_primary_product") != F.col("primary_product_id")))
-    return _issue_count(o, ORDER_ITEM_TOTALS, bad)
+    return _faulty(o, "order_id", bad)
+
+
+def _unnormalized_marketing(store: Store) -> DataFrame:
+    any_marker = reduce(lambda a, b: a | b, [is_marker(c) for c in MARKETING_COLUMNS])
+    return _faulty(store.sessions, "website_session_id", any_marker)
+
+
+def _where(table: str, condition):
+    """Rows of one table that are faulty by themselves."""
+    return lambda store: _faulty(store.table(table), PRIMARY_KEYS[table], condition())
+
+
+def _negative(*cols: str):
+    return lambda: reduce(lambda a, b: a | b, [F.col(c) < 0 for c in cols])
+
+
+# The rows that each check looks at, by the table they are in.
+CHECKED_ROWS = {
+    ORDER_LINKS: {ORDERS: _order_links},
+    ITEM_LINKS: {ITEMS: _item_links},
+    PAGEVIEW_LINKS: {PAGEVIEWS: _pageview_links},
+    ORDER_BEFORE_SESSION: {ORDERS: _order_before_session},
+    REFUND_LINKS: {REFUNDS: _refund_links},
+    OVER_REFUND: {ITEMS: _over_refund},
+    ORDER_ITEM_TOTALS: {ORDERS: _order_item_totals},
+    INVALID_AMOUNTS: {
+        ORDERS: _where(ORDERS, lambda: _negative("price_usd", "cogs_usd")() | (F.col("items_purchased") <= 0)),
+        ITEMS: _where(ITEMS, _negative("price_usd", "cogs_usd")),
+        REFUNDS: _where(REFUNDS, _negative("refund_amount_usd"))},
+    UNNORMALIZED_MARKETING: {SESSIONS: _unnormalized_marketing},
+    BLANK_DESCRIPTIONS: {
+        PRODUCTS: _where(PRODUCTS, lambda: is_blank("product_name")),
+        PAGEVIEWS: _where(PAGEVIEWS, lambda: is_blank("pageview_url")),
+        SESSIONS: _where(SESSIONS, lambda: is_blank("device_type"))},
+}
+
+
+def faulty_rows(store: Store) -> DataFrame:
+    """Every row that a check counts: ``table_name``, ``row_id`` (its key) and ``check_name``."""
+    return reduce(DataFrame.unionByName, [
+        rows(store).where("faulty").select(F.lit(table).alias("table_name"), "row_id",
+                                           F.lit(name).alias("check_name"))
+        for name, tables in CHECKED_ROWS.items() for table, rows in tables.items()])
+
+
+def _issue_count(store: Store, name: str) -> DataFrame:
+    counts = [rows(store).agg(count_true(F.col("faulty")).alias("issue_count"))
+              for rows in CHECKED_ROWS[name].values()]
+    total = counts[0] if len(counts) == 1 else reduce(DataFrame.unionByName, counts).agg(
+        F.sum("issue_count").alias("issue_count"))
+    return total.select(F.lit(name).alias("check_name"), "issue_count")
+
+
+def dq_order_links(store: Store) -> DataFrame:
+    """Orders whose session or primary product is missing, or whose user differs from the session's."""
+    return _issue_count(store, ORDER_LINKS)
+
+
+def dq_item_links(store: Store) -> DataFrame:
+    """Items whose order or product does not exist."""
+    return _issue_count(store, ITEM_LINKS)
+
+
+def dq_pageview_links(store: Store) -> DataFrame:
+    """Pageviews with no session, or strictly earlier than their session."""
+    return _issue_count(store, PAGEVIEW_LINKS)
+
+
+def dq_order_before_session(store: Store) -> DataFrame:
+    """Orders strictly earlier than their session; orders without a session are not counted."""
+    return _issue_count(store, ORDER_BEFORE_SESSION)
+
+
+def dq_refund_links(store: Store) -> DataFrame:
+    """Refunds whose item or order is missing, whose order differs from the item's,
+    or that predate the item."""
+    return _issue_count(store, REFUND_LINKS)
+
+
+def dq_over_refund(store: Store) -> DataFrame:
+    """Items whose refund rows, as given, add up to more than the item's price."""
+    return _issue_count(store, OVER_REFUND)
+
+
+def dq_order_item_totals(store: Store) -> DataFrame:
+    """Orders whose header disagrees with their items: count, price, cost, primary item
+    or primary product (the largest primary product id when there are several)."""
+    return _issue_count(store, ORDER_ITEM_TOTALS)
 
 
 def dq_invalid_amounts(store: Store) -> DataFrame:
     """Orders, items and refunds with negative money, and orders with no positive item count."""
-    orders = store.orders.agg(count_true(
-        (F.col("price_usd") < 0) | (F.col("cogs_usd") < 0) | (F.col("items_purchased") <= 0))
-        .alias("n"))
-    items = store.items.agg(count_true((F.col("price_usd") < 0) | (F.col("cogs_usd") < 0)).alias("n"))
-    refunds = store.refunds.agg(count_true(F.col("refund_amount_usd") < 0).alias("n"))
-    return (orders.unionByName(items).unionByName(refunds)
-            .agg(F.sum("n").cast("bigint").alias("issue_count"))
-            .select(F.lit(INVALID_AMOUNTS).alias("check_name"), "issue_count"))
+    return _issue_count(store, INVALID_AMOUNTS)
 
 
 def dq_unnormalized_marketing(store: Store) -> DataFrame:
     """Sessions that still hold a missing-value marker in a UTM column or the referer."""
-    any_marker = reduce(lambda a, b: a | b, [is_marker(c) for c in MARKETING_COLUMNS])
-    return _issue_count(store.sessions, UNNORMALIZED_MARKETING, any_marker)
+    return _issue_count(store, UNNORMALIZED_MARKETING)
 
 
 def dq_blank_descriptions(store: Store) -> DataFrame:
     """Blank product names plus blank pageview URLs plus blank device types."""
-    parts = [
-        store.products.agg(count_true(is_blank("product_name")).alias("n")),
-        store.pageviews.agg(count_true(is_blank("pageview_url")).alias("n")),
-        store.sessions.agg(count_true(is_blank("device_type")).alias("n")),
-    ]
-    return (reduce(DataFrame.unionByName, parts)
-            .agg(F.sum("n").cast("bigint").alias("issue_count"))
-            .select(F.lit(BLANK_DESCRIPTIONS).alias("check_name"), "issue_count"))
+    return _issue_count(store, BLANK_DESCRIPTIONS)
 
 
 CHECKS = (dq_order_links, dq_item_links, dq_pageview_links, dq_order_before_session,

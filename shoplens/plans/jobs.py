@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.columns import month_start
 from shoplens.operators import (
-    approx, cleaning, constraints, measures, quality, reports, star,
+    approx, buyers, cleaning, constraints, measures, outlook, quality, reports, star,
 )
-from shoplens.plans import publish, refresh
+from shoplens.plans import clean_refresh, publish, refresh, report_model
 from shoplens.plans.workspace import shared_dir, source_key
 from shoplens.schemas import ORDERS, PAGEVIEWS, RAW_LINES, RAW_LINES_SCHEMA, SCHEMAS
-from shoplens.sources import delivery, loader
+from shoplens.sources import append, delivery, loader
 from shoplens.sources.store import read_store
 from shoplens.streaming import rollups
 
@@ -313,6 +313,33 @@ def channel_device_yearly_conversion(spark: SparkSession, path: str) -> DataFram
     return reports.channel_device_yearly_conversion(fact_sessions(spark, path))
 
 
+# ---------------------------------------------------------------- buyers and outlook
+
+def buyer_retention(spark: SparkSession, path: str) -> DataFrame:
+    return buyers.buyer_retention(fact_orders(spark, path))
+
+
+def first_touch_revenue(spark: SparkSession, path: str) -> DataFrame:
+    return buyers.first_touch_revenue(fact_orders(spark, path), read_store(spark, path).sessions)
+
+
+# The shop's pages from the product list to the paid order.
+CHECKOUT_STEPS = ("/products", "/p/", "/cart", "/shipping", "/billing", "/thank-you")
+
+
+def checkout_funnel(spark: SparkSession, path: str) -> DataFrame:
+    store = read_store(spark, path)
+    return buyers.checkout_funnel(store.sessions, store.pageviews, CHECKOUT_STEPS)
+
+
+def refund_maturity(spark: SparkSession, path: str) -> DataFrame:
+    return outlook.refund_maturity(fact_order_items(spark, path), fact_refunds(spark, path))
+
+
+def demand_forecast(spark: SparkSession, path: str) -> DataFrame:
+    return outlook.demand_forecast(fact_order_items(spark, path), read_store(spark, path).products)
+
+
 # ---------------------------------------------------------------- approximate variants
 
 def approx_users_by_month(spark: SparkSession, path: str) -> DataFrame:
@@ -387,6 +414,12 @@ def load_tables(spark: SparkSession, path: str) -> DataFrame:
     return loader.load_tables(spark, _lines(spark, path), target)
 
 
+def append_delivery(spark: SparkSession, path: str) -> DataFrame:
+    """Append the delivery under ``path`` to the store there, published as a new store."""
+    target = shared_dir(spark, "appended", source_key(path))
+    return append.append_delivery(spark, _lines(spark, path), read_store(spark, path), target)
+
+
 # ---------------------------------------------------------------- refresh chains
 
 def register_star(spark: SparkSession, path: str) -> DataFrame:
@@ -402,6 +435,16 @@ def refresh_reports(spark: SparkSession, path: str) -> DataFrame:
                                    shared_dir(spark, "reports", source_key(path)))
 
 
+def refresh_from_clean_rows(spark: SparkSession, path: str) -> DataFrame:
+    target = shared_dir(spark, "clean", source_key(path))
+    return clean_refresh.refresh_from_clean_rows(spark, read_store(spark, path), target)
+
+
+def report_model_links(spark: SparkSession, path: str) -> DataFrame:
+    target = shared_dir(spark, "star", source_key(path))
+    return report_model.report_model_links(spark, read_store(spark, path), target)
+
+
 def end_to_end_refresh(spark: SparkSession, path: str) -> DataFrame:
     target = shared_dir(spark, "refresh", source_key(path))
     return refresh.end_to_end_refresh(spark, _lines(spark, path), target)

@@ -31,17 +31,18 @@ def _counts(tables: dict[str, DataFrame], name_col: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def register_views(spark: SparkSession, target: str) -> None:
+def register_views(spark: SparkSession, target: str, prefix: str = "") -> None:
     """Name the tables published under ``target`` for SQL, by views in the current database.
 
     The views outlive the session, as far as its catalog does, and each refresh
     turns them to the new version. A table of the same name there is an error.
+    ``prefix`` comes before each name and keeps the views of several stores apart.
     """
     version, names = publish.current_version(spark, target)
 
     def register(name: str) -> None:
         path = publish.table_path(target, version, name).replace("`", "``")
-        spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{path}`")
+        spark.sql(f"CREATE OR REPLACE VIEW `{prefix}{name}` AS SELECT * FROM parquet.`{path}`")
 
     publish.side_by_side(register, names)
 
@@ -65,7 +66,7 @@ def publish_star(spark: SparkSession, store: Store, target: str) -> None:
     publish.publish(spark, tables, target, dict.fromkeys(SLICE_DATES, "month"))
 
 
-def register_star(spark: SparkSession, store: Store, target: str) -> DataFrame:
+def register_star(spark: SparkSession, store: Store, target: str, prefix: str = "") -> DataFrame:
     """Publish the three dimensions and five facts under ``target`` and name them for SQL.
 
     A rerun publishes a new version that replaces the old one; rows are never
@@ -73,7 +74,7 @@ def register_star(spark: SparkSession, store: Store, target: str) -> DataFrame:
     """
     publish_star(spark, store, target)
     star = publish.read_published(spark, target)
-    register_views(spark, target)
+    register_views(spark, target, prefix)
     return _counts({n: star[n] for n in STAR_VIEWS}, "view_name")
 
 
@@ -134,7 +135,7 @@ def report_tables(star, products: DataFrame,
 
 
 def refresh_reports(spark: SparkSession, store: Store, star_target: str,
-                    reports_target: str) -> DataFrame:
+                    reports_target: str, prefix: str = "") -> DataFrame:
     """Publish all 28 report tables, computed from the published star.
 
     The star is published first when ``star_target`` holds none. Cross-sell
@@ -152,7 +153,7 @@ def refresh_reports(spark: SparkSession, store: Store, star_target: str,
                 fact_sessions=publish.read_published(spark, totals_target)["session_totals"])
     publish.publish(spark, report_tables(star, store.products, store.sessions), reports_target)
     published = publish.read_published(spark, reports_target)
-    register_views(spark, reports_target)
+    register_views(spark, reports_target, prefix)
     return _counts(published, "output_name")
 
 

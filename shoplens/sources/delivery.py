@@ -64,14 +64,15 @@ def split_fields(line: Column) -> Column:
     ).otherwise(f))
 
 
-def read_raw_csv(lines: DataFrame) -> DataFrame:
+def read_raw_csv(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Data lines of a delivery split into text fields, one row per line after each header.
 
     Returns ``file_name, line_no, table_name, fields``. Repeated lines stay
-    repeated; a ragged line simply has fewer or more fields.
+    repeated; a ragged line simply has fewer or more fields. ``keep`` names further
+    columns of ``lines`` to carry along.
     """
     return (lines.where(F.col("line_no") > 1)
-            .select("file_name", "line_no",
+            .select(*keep, "file_name", "line_no",
                     table_of(F.col("file_name")).alias("table_name"),
                     split_fields(F.col("line")).alias("fields")))
 
@@ -128,14 +129,14 @@ def lines_of(lines: DataFrame, tables=DELIVERY_TABLES) -> DataFrame:
     return lines.where(keep)
 
 
-def checked_lines(lines: DataFrame, tables=DELIVERY_TABLES) -> DataFrame:
+def checked_lines(lines: DataFrame, tables=DELIVERY_TABLES, keep: tuple[str, ...] = ()) -> DataFrame:
     """Data lines of the given tables, split, with ``ragged`` and ``failed_column``.
 
     One pass over the lines checks every table: the rules of a line's table
     are picked by a CASE on its table name. Header widths are one row per file.
     """
     lines = lines_of(lines, tables)
-    raw = (read_raw_csv(lines).where(F.col("table_name").isin(*tables))
+    raw = (read_raw_csv(lines, keep).where(F.col("table_name").isin(*tables))
            .join(header_widths(lines), "file_name", "left"))
     ragged = F.size("fields") != F.coalesce(F.col("header_width"), F.lit(-1))
     failed = None
@@ -159,19 +160,21 @@ def csv_cast_failures(lines: DataFrame, checked: DataFrame | None = None) -> Dat
                     F.col("failed_column").alias("column_name")))
 
 
-def typed_rows(lines: DataFrame, delivery_table: str, checked: DataFrame | None = None) -> DataFrame:
+def typed_rows(lines: DataFrame, delivery_table: str, checked: DataFrame | None = None,
+               keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed rows of one delivered table; lines that fail to parse or cast are left out.
 
     Marketing columns of sessions come out with missing markers as null.
     Repeated lines give repeated rows. ``checked`` may pass the output of
-    ``checked_lines`` when several tables are cast from one checked delivery.
+    ``checked_lines`` when several tables are cast from one checked delivery; ``keep``
+    names columns of it that come before the declared ones.
     """
     table = DELIVERY_TO_STORE[delivery_table]
     checked = checked_lines(lines, (delivery_table,)) if checked is None else checked
     good = checked.where((F.col("table_name") == delivery_table) & ~F.col("ragged")
                          & F.col("failed_column").isNull())
-    return good.select([_cast_rule(f, text)[1].cast(f.dataType).alias(f.name)
-                        for f, text in _fields_of(table)])
+    return good.select(*keep, *[_cast_rule(f, text)[1].cast(f.dataType).alias(f.name)
+                                for f, text in _fields_of(table)])
 
 
 def csv_products(lines: DataFrame) -> DataFrame:

@@ -46,6 +46,11 @@ _ATTR = {
 }
 
 
+def store_of(tables: dict[str, DataFrame]) -> Store:
+    """A store from its six tables by table name."""
+    return Store(**{_ATTR[name]: df for name, df in tables.items()})
+
+
 def conform(df: DataFrame, table: str) -> DataFrame:
     """Select the declared columns of ``table`` in order, cast to their types.
 
