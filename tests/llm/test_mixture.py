@@ -3,7 +3,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from shoplens.llm import mixture
+from shoplens.llm import jobs, mixture
 
 TARGETS = {"lang": {"en": 0.5, "de": 0.5}, "source": {"a": 0.25, "*": 0.75}}
 
@@ -47,3 +47,15 @@ def test_topic_and_tokens(spark):
     docs = spark.createDataFrame([("aa b",), ("aa b b",), ("c",), (None,), ("",)], "text string")
     got = docs.select(mixture.topic_of(F.col("text"), topics), mixture.token_count(F.col("text"))).collect()
     assert [tuple(r) for r in got] == [("first", 2), ("second", 3), ("*", 1), ("*", 0), ("*", 0)]
+
+
+def test_training_mix_meets_its_shares_from_far_off(spark):
+    rows = [(i, "src0" if i % 20 == 0 else "src1", ("en", "en", "de", "fr", "es")[i % 7 % 5],
+             "w " * 20 + ("", "", "", "", "license", "a@b")[i % 11 % 6]) for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, text string")
+    got = jobs.mixed(docs).withColumn("n", F.col("mix_weight") * mixture.token_count(F.col("text")))
+    total = got.agg(F.sum("n")).first()[0]
+    for column in "source", "lang":
+        for name, share in jobs.MIX[column].items():
+            if name != mixture.OTHER:
+                assert abs(got.where(F.col(column) == name).agg(F.sum("n")).first()[0] / total - share) < 1e-6
