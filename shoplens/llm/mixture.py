@@ -69,7 +69,8 @@ def with_mixing(docs: DataFrame, targets: Targets, tokens: Column, seed: int = 0
     """``docs`` with the columns ``mix_weight``, ``mix_probability`` and ``mix_keep``.
 
     ``targets`` gives the share of each category by dimension; ``*`` stands for all
-    categories not named, nulls among them. ``columns`` says what a dimension is
+    categories not named, nulls among them. A dimension without ``*`` leaves those at
+    the share they have, and its targets divide up the rest. ``columns`` says what a dimension is
     where it isn't the column of its name. The weight is the raked one of the
     document's cell; the probability is the weight over the largest, so the sample is
     as large as the shares allow. A document is kept by a hash of its id, so reruns
@@ -88,6 +89,9 @@ def with_mixing(docs: DataFrame, targets: Targets, tokens: Column, seed: int = 0
     have = np.zeros(shape)
     for row in sums:
         have.flat[row["cell"]] = float(row["tokens"] or 0)
+    for axis, name in enumerate(axes):
+        if OTHER not in targets[name]:
+            shares[axis] = _with_rest(shares[axis], have.sum(axis=tuple(a for a in range(len(shape)) if a != axis)))
     weights = rake(have, shares, trim=trim)
     largest = max([weights.flat[r["cell"]] for r in sums if r["tokens"]], default=1.0)
     weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights.flat]), cell + 1)
@@ -97,6 +101,13 @@ def with_mixing(docs: DataFrame, targets: Targets, tokens: Column, seed: int = 0
                              f"{prefix}keep": draw < chance})
 
 
+def _with_rest(shares: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """``shares`` with the last category at its present share of the tokens."""
+    rest = tokens[-1] / max(tokens.sum(), 1)
+    named = np.where(tokens[:-1] > 0, shares[:-1], 0)
+    return np.append(named / (named.sum() or 1) * (1 - rest), rest)
+
+
 def _place(value: Column, names: list[str]) -> Column:
     """Position of a value among the named categories, or that of the last."""
     return F.coalesce(F.nullif(F.array_position(F.array(*[F.lit(n) for n in names]), value)

@@ -42,3 +42,9 @@ def test_whole_run_and_empty_documents(spark, scratch):
     assert 0 < corpus_pipeline.run(spark, scratch + "/a").count() <= 40
     save(spark, scratch + "/b", [])
     assert corpus_pipeline.run(spark, scratch + "/b").count() == 0
+
+
+def test_other_languages_stay_in_the_mix(spark, scratch):
+    docs = spark.createDataFrame([(i, prose(i, 20), ("en", "it", None)[i % 3], "s", 5) for i in range(300)], DOCS)
+    left = corpus_pipeline.sample_mix(spark, docs, scratch).collect()
+    assert {r.lang for r in left} == {"en", "it", None}

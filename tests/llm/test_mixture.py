@@ -59,3 +59,14 @@ def test_training_mix_meets_its_shares_from_far_off(spark):
         for name, share in jobs.MIX[column].items():
             if name != mixture.OTHER:
                 assert abs(got.where(F.col(column) == name).agg(F.sum("n")).first()[0] / total - share) < 1e-6
+
+
+def test_categories_without_a_target_keep_their_share(spark):
+    rows = [(i, "ab"[i // 6 % 2], ("en", "en", "en", "de", "it", None)[i % 6], "w w") for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, text string")
+    got = mixture.with_mixing(docs, TARGETS, mixture.token_count(F.col("text"))).groupBy("lang").agg(
+        (F.sum("mix_weight") / 6000).alias("share"), F.sum(F.col("mix_keep").cast("int")).alias("kept")).collect()
+    shares = {r.lang: r.share for r in got}
+    for lang, share in {"en": 1 / 3, "de": 1 / 3, "it": 1 / 6, None: 1 / 6}.items():
+        assert abs(shares[lang] - share) < 1e-6
+    assert all(r.kept for r in got)
