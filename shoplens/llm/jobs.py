@@ -15,16 +15,17 @@ from shoplens.llm import (
 
 TOXIC_FROM = 0.7
 
-# Shares of the tokens that the training mix should have; * is all the rest.
+# Shares of the tokens that the training mix should have; * is all the rest. Without it, the rest
+# keeps its present share.
 MIX = {
-    "source": {"src0": 0.25, "*": 0.75},
+    "source": {"src0": 0.25} | {f"src{k}": 0.75 / 19 for k in range(1, 20)},
     "lang": {"en": 0.58, "de": 0.15, "fr": 0.15, "es": 0.12},
     "topic": {"licence": 0.05, "contact": 0.05, "*": 0.9},
 }
-# Phrases by topic; a first letter is left out where its case varies.
+# Phrases by topic, in any case. A plus sign speaks for a phone number only before a digit.
 TOPICS = {
-    "licence": ("icense", "icence", "opyright", "ights reserved"),
-    "contact": ("@", "+", "<email>", "<phone>"),
+    "licence": ("license", "licence", "copyright", "rights reserved"),
+    "contact": ("@", *(f"+{digit}" for digit in range(10)), "<email>", "<phone>"),
 }
 
 

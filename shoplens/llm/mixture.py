@@ -19,13 +19,22 @@ Targets = Mapping[str, Mapping[str, float]]
 
 def topic_of(text: Column, topics: Mapping[str, Sequence[str]]) -> Column:
     """The topic whose phrases a text holds most often, the first named in a tie, or ``*`` if
-    it holds none. Phrases are compared as they stand, which takes no regular expression."""
-    size = F.octet_length(text)
-    counts = [F.struct(F.coalesce(sum(
-        (size - F.octet_length(F.replace(text, F.lit(p)))) / len(p.encode()) for p in phrases), F.lit(0.0)).alias("n"),
-        F.lit(-k).alias("rank"), F.lit(name).alias("topic")) for k, (name, phrases) in enumerate(topics.items())]
-    best = F.array_max(F.array(*counts))
-    return F.when(best["n"] > 0, best["topic"]).otherwise(OTHER)
+    it holds none. Case doesn't matter. Phrases are found without regular expressions."""
+    def closest(lowered: Column) -> Column:
+        def count(phrase: str) -> Column:
+            # Looking for a phrase is far cheaper than replacing it, and most texts lack most phrases.
+            left = F.octet_length(F.replace(lowered, F.lit(phrase)))
+            return F.when(F.contains(lowered, F.lit(phrase)),
+                          (F.octet_length(lowered) - left) / len(phrase.encode())).otherwise(0.0)
+
+        counts = [F.struct(sum((count(p.lower()) for p in phrases), F.lit(0.0)).alias("n"),
+                           F.lit(-k).alias("rank"), F.lit(name).alias("topic"))
+                  for k, (name, phrases) in enumerate(topics.items())]
+        best = F.array_max(F.array(*counts))
+        return F.when(best["n"] > 0, best["topic"]).otherwise(OTHER)
+
+    # Inside transform() the text is lowered once, not once per phrase.
+    return F.transform(F.array(F.lower(text)), closest)[0]
 
 
 def token_count(text: Column) -> Column:

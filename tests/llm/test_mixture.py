@@ -50,7 +50,7 @@ def test_topic_and_tokens(spark):
 
 
 def test_training_mix_meets_its_shares_from_far_off(spark):
-    rows = [(i, "src0" if i % 20 == 0 else "src1", ("en", "en", "de", "fr", "es")[i % 7 % 5],
+    rows = [(i, "src0" if i % 20 == 0 else f"src{i % 19 + 1}", ("en", "en", "de", "fr", "es")[i % 7 % 5],
              "w " * 20 + ("", "", "", "", "license", "a@b")[i % 11 % 6]) for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, text string")
     got = jobs.mixed(docs).withColumn("n", F.col("mix_weight") * mixture.token_count(F.col("text")))
@@ -70,3 +70,19 @@ def test_categories_without_a_target_keep_their_share(spark):
     for lang, share in {"en": 1 / 3, "de": 1 / 3, "it": 1 / 6, None: 1 / 6}.items():
         assert abs(shares[lang] - share) < 1e-6
     assert all(r.kept for r in got)
+
+
+def test_topics_of_code_and_capitals(spark):
+    texts = {"C++ and a + b, diff +++ x": "*", "THE SOFTWARE LICENSE, COPYRIGHT 2020": "licence",
+             "ALL RIGHTS RESERVED": "licence", "Call +49 30 1234": "contact", "<EMAIL>": "contact"}
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = docs.select("text", mixture.topic_of(F.col("text"), jobs.TOPICS).alias("topic")).collect()
+    assert {r.text: r.topic for r in got} == texts
+
+
+def test_every_source_has_its_own_share(spark):
+    # The higher its number, the more documents a source has.
+    rows = [(k * 1000 + i, f"src{k}", "en", "w w") for k in range(20) for i in range(20 + 4 * k)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, text string")
+    got = {r.source: r.share for r in jobs.mixed(docs).groupBy("source").agg(F.sum("mix_weight").alias("share")).collect()}
+    assert max(abs(got[f"src{k}"] / got["src1"] - 1) for k in range(1, 20)) < 1e-6
