@@ -1,8 +1,9 @@
 """Licence notices in texts, by likeness to licence templates.
 
 Every paragraph and every line of a text is compared with templates by the Dice
-coefficient of their sets of word bigrams. Two sets can only be alike enough if
-their sizes are, so a passage meets only the templates of a fitting size.
+coefficient of their sets of word bigrams, as a whole and in windows of each
+template's size, so a notice is found inside other text too. A likeness needs most
+of a template's bigrams, so passages without any of its longest ones are left out early.
 """
 
 from __future__ import annotations
@@ -36,6 +37,34 @@ TEMPLATES = (
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("all rights reserved", "All rights reserved."),
+    ("MIT", "Licensed under the MIT License."),
+    ("MIT", "Distributed under the MIT License."),
+    ("MIT", "under the terms of the MIT License"),
+    ("MIT", "SPDX-License-Identifier: MIT"),
+    ("Apache-2.0", "Licensed under the Apache License 2.0."),
+    ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
+    ("BSD", "Licensed under the BSD License."),
+    ("BSD", "Released under the BSD License."),
+    ("BSD", "governed by a BSD-style license that can be found in the LICENSE file"),
+    ("GPL-3.0", "Licensed under the GNU General Public License v3.0."),
+    ("GPL-2.0", "Licensed under the GNU General Public License v2.0."),
+    *((name, f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU "
+             f"{kind} General Public License as published by the Free Software Foundation, either version {version} "
+             "of the License, or (at your option) any later version.")
+      for name, work, kind, version in (("LGPL", "library", "Lesser", "2.1"), ("LGPL", "program", "Lesser", "3"),
+                                        ("AGPL-3.0", "program", "Affero", "3"))),
+    ("LGPL", "Licensed under the GNU Lesser General Public License"),
+    ("AGPL-3.0", "Licensed under the GNU Affero General Public License"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-2.0", "Licensed under the Mozilla Public License 2.0."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
+            "is hereby granted, provided that the above copyright notice and this permission notice appear in all "
+            "copies."),
+    ("ISC", "Licensed under the ISC License."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring "
+                "rights to this work."),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
 )
 
 
@@ -45,10 +74,10 @@ def words(text: Column) -> Column:
 
 
 def bigrams(word_list: Column) -> Column:
-    """The set of neighbouring word pairs."""
+    """The neighbouring word pairs, in their order."""
     last = F.greatest(F.size(word_list) - 1, F.lit(0))
-    return F.array_distinct(F.zip_with(F.slice(word_list, F.lit(1), last), F.slice(word_list, F.lit(2), last),
-                                       lambda a, b: F.concat_ws(" ", a, b)))
+    return F.zip_with(F.slice(word_list, F.lit(1), last), F.slice(word_list, F.lit(2), last),
+                      lambda a, b: F.concat_ws(" ", a, b))
 
 
 def with_licences(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, column: str = "licence",
@@ -57,34 +86,46 @@ def with_licences(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
 
     Its fields: ``names``, sorted; ``n_passages``, the passages like some template;
     ``best_dice``, 0 if there is none. A passage is a line, or several lines up to
-    a blank one. It counts for its most alike template, in a tie for the last by name.
+    a blank one. It names the template most like it as a whole, and at each of its words
+    the template most like the words from there on, in a tie the last by name.
     Templates of fewer than two words are left out. A null or empty text names none.
     """
     listed = docs.sparkSession.createDataFrame([*templates], "name string, template string")
-    known = [r for r in listed.select("name", bigrams(words(F.col("template"))).alias("pairs")).collect()
+    known = [r for r in listed.select("name", F.array_distinct(bigrams(words(F.col("template")))).alias("pairs")).collect()
              if r["pairs"]]
-    none = F.array().cast("array<struct<dice: double, name: string>>")
+    none = F.array().cast("array<array<struct<dice: double, name: string>>>")
     found = none
     if known:
         literal = F.array(*[F.struct(F.lit(r["name"]).alias("name"), F.array(*map(F.lit, r["pairs"])).alias("pairs"))
                             for r in known])
         fit = min_dice / (2 - min_dice)
-        least, most = (f(len(r["pairs"]) for r in known) for f in (min, max))
+        # A passage like a template lacks at most a share of 1 - fit of its pairs, so it has one of these.
+        telling = {p for r in known for p in sorted(r["pairs"], key=len)[-int(len(r["pairs"]) * (1 - fit) + 1e-9) - 1:]}
+        every = {p for r in known for p in r["pairs"]}
 
-        def closest(pairs: Column) -> Column:
-            fitting = F.filter(literal, lambda t: (F.size(pairs) >= F.size(t["pairs"]) * fit)
-                               & (F.size(pairs) * fit <= F.size(t["pairs"])))
-            return F.array_max(F.transform(fitting, lambda t: F.struct(
-                (F.size(F.array_intersect(pairs, t["pairs"])) * 2.0 / (F.size(pairs) + F.size(t["pairs"])))
-                .alias("dice"), t["name"].alias("name"))))
+        def closest(pairs_for) -> Column:
+            def likeness(t: Column) -> Column:
+                pairs = pairs_for(t)
+                return F.struct((F.size(F.array_intersect(pairs, t["pairs"])) * 2.0
+                                 / (F.size(F.array_distinct(pairs)) + F.size(t["pairs"]))).alias("dice"),
+                                t["name"].alias("name"))
+
+            return F.array_max(F.transform(literal, likeness))
+
+        def notices(pairs: Column) -> Column:
+            # A window that starts with a pair of no template is no better than the next one.
+            starts = F.filter(F.sequence(F.lit(1), F.size(pairs)), lambda i: F.element_at(pairs, i).isin(*every))
+            inside = F.transform(starts, lambda i: closest(lambda t: F.slice(pairs, i, F.size(t["pairs"]))))
+            return F.filter(F.concat(F.array(closest(lambda t: pairs)), inside), lambda c: c["dice"] >= min_dice)
 
         text = F.coalesce(F.col(text_col), F.lit(""))
         paragraphs = F.filter(F.split(text, r"\n[ \t\r]*\n"), lambda p: F.contains(p, F.lit("\n")))
         passages = F.concat(F.split(text, r"\n"), paragraphs)
         pairs = F.filter(F.transform(F.transform(passages, words), bigrams),
-                         lambda p: (F.size(p) >= least * fit) & (F.size(p) * fit <= most))
-        found = F.filter(F.transform(pairs, closest), lambda c: c["dice"] >= min_dice)
+                         lambda p: F.exists(p, lambda pair: pair.isin(*telling)))
+        found = F.filter(F.transform(pairs, notices), lambda n: F.size(n) > 0)
+    every_notice = F.flatten(column)
     return docs.withColumn(column, found).withColumn(column, F.struct(
-        F.array_sort(F.array_distinct(F.transform(column, lambda c: c["name"]))).alias("names"),
+        F.array_sort(F.array_distinct(F.transform(every_notice, lambda c: c["name"]))).alias("names"),
         F.size(column).cast("long").alias("n_passages"),
-        F.coalesce(F.array_max(F.transform(column, lambda c: c["dice"])), F.lit(0.0)).alias("best_dice")))
+        F.coalesce(F.array_max(F.transform(every_notice, lambda c: c["dice"])), F.lit(0.0)).alias("best_dice")))
