@@ -6,12 +6,15 @@ per table, such as ``documents.parquet``, and returns a DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import (
-    language_model, leaks, licences, mixture, private_data, simhash, site_quality, toxicity, warc,
+    language_model, leaks, licences, mixture, private_data, simhash, site_quality, token_alignment, toxicity, warc,
 )
+from shoplens.llm.storage import stored
 
 TOXIC_FROM = 0.7
 
@@ -135,3 +138,17 @@ def licensed_documents(spark: SparkSession, path: str) -> DataFrame:
     """Licences that every document names."""
     docs = table(spark, path, "documents").select("doc_id", "text")
     return licences.with_licences(docs).select("doc_id", "licence.*")
+
+
+def token_groups(spark: SparkSession, path: str) -> DataFrame:
+    """How two public tokenizers' ids for every document align, and how usual its id pairs are.
+
+    The tokenizers' files lie in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    folder = os.environ["TOKENIZER_DIR"]
+    found = token_alignment.aligned(table(spark, path, "documents"), f"{folder}/byte_bpe_50k.json",
+                                    f"{folder}/piece_bpe_32k.model")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    found = stored(found.withColumn("groups_sha256", digest).drop("groups"), "token-groups")
+    return token_alignment.with_counts(found, token_alignment.id_pairs(found)).select(
+        F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
