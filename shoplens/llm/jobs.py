@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import (
-    language_model, leaks, licences, mixture, private_data, simhash, site_quality, token_alignment, toxicity, warc,
+    chats, language_model, leaks, licences, mixture, private_data, simhash, site_quality, token_alignment, toxicity,
+    warc,
 )
 from shoplens.llm.storage import stored
 
@@ -152,3 +153,15 @@ def token_groups(spark: SparkSession, path: str) -> DataFrame:
     found = stored(found.withColumn("groups_sha256", digest).drop("groups"), "token-groups")
     return token_alignment.with_counts(found, token_alignment.id_pairs(found)).select(
         F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def chat_texts(conversations: DataFrame) -> DataFrame:
+    """Size and digests of every conversation's turns and learned text, as read back from its training text."""
+    found = chats.formatted(chats.chains(conversations)).select(
+        "tree_id.conv_id", "text", chats.turns_of(F.col("text")).alias("turns"),
+        chats.learned_text(F.col("text"), F.col("loss")).alias("learned"))
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return found.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"), F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"), F.length("text").cast("long").alias("formatted_chars"))
