@@ -11,6 +11,7 @@ its rest, and one more if the text has some there already, so ``unescaped`` give
 
 from __future__ import annotations
 
+import functools
 import re
 
 from pyspark.sql import Column, DataFrame, Window
@@ -49,21 +50,27 @@ def _role(line: Column) -> Column:
 
 
 def _jumps(messages: DataFrame) -> list[DataFrame]:
-    """For k = 0, 1, ...: ``up``, the message 2**k replies above each ``message_id``, if there is one, with
-    ``steps`` and ``total``, the messages and their score from it, itself included, up to there."""
-    known = messages.select("tree_id", F.col("message_id").alias("up"))
-    first = (messages.select("tree_id", "message_id", F.col("parent_id").alias("up"), F.lit(1).cast("long").alias("steps"),
-                             F.coalesce("score", F.lit(0.0)).cast("double").alias("total")))
-    roots = first.join(known, ["tree_id", "up"], "left_anti").withColumn("up", F.lit(None).cast(first.schema["up"].dataType))
-    jumps = [stored(first.join(known, ["tree_id", "up"], "left_semi").unionByName(roots), "replies")]
+    """For k = 0, 1, ...: ``up``, the message 2**k replies above each ``message_id``, with ``steps`` and ``total``,
+    the messages and their score from it, itself included, to below ``up``.
+
+    Where the root is nearer, ``up`` is null and the sums include the root; such a message is in no later table.
+    """
+    own = messages.select("tree_id", "message_id", F.col("parent_id").alias("up"), F.lit(1).cast("long").alias("steps"),
+                          F.coalesce("score", F.lit(0.0)).cast("double").alias("total"))
+    known = messages.select("tree_id", F.col("message_id").alias("up"), F.lit(True).alias("known"))
+    jumps = [stored(own.join(known, ["tree_id", "up"], "left").select(
+        "tree_id", "message_id", F.when(F.col("known"), F.col("up")).alias("up"), "steps", "total"), "replies")]
+    ended = jumps[0].where("up is null")
     largest = messages.groupBy("tree_id").count().agg(F.max("count")).first()[0] or 1
-    while 2 ** len(jumps) < largest:
-        onward = jumps[-1].select("tree_id", F.col("message_id").alias("up"), F.col("up").alias("next_up"),
-                                  F.col("steps").alias("more_steps"), F.col("total").alias("more"))
-        jumps.append(stored(jumps[-1].join(onward, ["tree_id", "up"], "left").select(
-            "tree_id", "message_id", F.col("next_up").alias("up"),
-            (F.col("steps") + F.coalesce("more_steps", F.lit(0))).alias("steps"),
-            (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total")), "replies"))
+    while 2 ** len(jumps) < 2 * largest:
+        going = jumps[-1].where("up is not null")
+        onward = going.unionByName(ended).select(
+            "tree_id", F.col("message_id").alias("up"), F.col("up").alias("next_up"),
+            F.col("steps").alias("more_steps"), F.col("total").alias("more"))
+        jumps.append(stored(going.join(onward, ["tree_id", "up"]).select(
+            "tree_id", "message_id", F.col("next_up").alias("up"), (F.col("steps") + F.col("more_steps")).alias("steps"),
+            (F.col("total") + F.col("more")).alias("total")), "replies"))
+        ended = ended.unionByName(jumps[-1].where("up is null"))
     return jumps
 
 
@@ -73,25 +80,22 @@ def best_branches(messages: DataFrame, best: int | None = 1) -> DataFrame:
 
     Branches rank by the mean score of their messages, equal ones by the smaller leaf. ``messages`` has
     unique ``message_id`` per tree; a message whose parent is missing or null is a root. Messages that
-    reply to each other in a circle have no root and are on no branch.
+    reply to each other in a circle have no root; neither they nor replies to them are on any branch.
     """
     jumps = _jumps(messages)
-    # One step beyond the largest tree's size, only what hangs on a circle still has messages above.
-    ways = jumps[-1].join(jumps[-1].select("tree_id", F.col("message_id").alias("up"), F.col("up").alias("above"),
-                                           F.col("steps").alias("more_steps"), F.col("total").alias("more")),
-                          ["tree_id", "up"], "left").where("above is null")
-    mean = (F.col("total") + F.coalesce("more", F.lit(0.0))) / (F.col("steps") + F.coalesce("more_steps", F.lit(0)))
+    ways = functools.reduce(DataFrame.unionByName, [jump.where("up is null") for jump in jumps])
     replied = messages.select("tree_id", F.col("parent_id").alias("message_id"))
     rank = F.row_number().over(Window.partitionBy("tree_id").orderBy(F.desc("mean"), "message_id"))
-    found = (ways.withColumn("mean", mean).join(replied, ["tree_id", "message_id"], "left_anti")
-             .select("tree_id", "message_id", "mean").withColumn("rank", rank))
+    found = (ways.join(replied, ["tree_id", "message_id"], "left_anti")
+             .select("tree_id", "message_id", (F.col("total") / F.col("steps")).alias("mean")).withColumn("rank", rank))
     if best is not None:
         found = found.where(F.col("rank") <= best)
     found = found.select("tree_id", F.col("message_id").alias("leaf_id"), "rank", "message_id", F.lit(0).cast("long").alias("back"))
     for k in reversed(range(len(jumps))):
         here = F.struct("message_id", "back")
         there = F.struct(F.col("up").alias("message_id"), (F.col("back") + 2 ** k).alias("back"))
-        found = (found.join(jumps[k].select("tree_id", "message_id", "up"), ["tree_id", "message_id"])
+        above = jumps[k].where("up is not null").select("tree_id", "message_id", "up")
+        found = (found.join(above, ["tree_id", "message_id"], "left")
                  .select("tree_id", "leaf_id", "rank",
                          F.explode(F.when(F.col("up").isNull(), F.array(here)).otherwise(F.array(here, there))).alias("at"))
                  .select("tree_id", "leaf_id", "rank", "at.*"))
