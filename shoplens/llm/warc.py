@@ -200,5 +200,7 @@ def read_archives(files: DataFrame, file_col: str = "file") -> DataFrame:
                             rows, size = [], 0
                 yield pd.DataFrame(rows, columns=columns)
 
+    # A stated number of tasks, since names alone are so small that Spark would merge all into one.
     named = files.select(F.col(file_col).alias("file"))
-    return named.repartition("file").mapInPandas(read, RECORDS)
+    tasks = int(named.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return named.repartition(tasks, "file").mapInPandas(read, RECORDS)
