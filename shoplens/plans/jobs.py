@@ -17,7 +17,7 @@ from shoplens.functions.columns import month_start
 from shoplens.operators import (
     approx, buyers, cleaning, constraints, measures, outlook, quality, reports, star,
 )
-from shoplens.plans import clean_refresh, publish, refresh, report_model
+from shoplens.plans import clean_refresh, deliveries, publish, refresh, report_model
 from shoplens.plans.workspace import shared_dir, source_key
 from shoplens.schemas import ORDERS, PAGEVIEWS, RAW_LINES, RAW_LINES_SCHEMA, SCHEMAS
 from shoplens.sources import append, delivery, loader
@@ -420,6 +420,12 @@ def append_delivery(spark: SparkSession, path: str) -> DataFrame:
     return append.append_delivery(spark, _lines(spark, path), read_store(spark, path), target)
 
 
+def refresh_star_by_delivery(spark: SparkSession, path: str) -> DataFrame:
+    """Take in the export deliveries under ``path`` one after the other, keeping store and star current."""
+    lines = spark.read.parquet(f"{path.rstrip('/')}/export_lines.parquet")
+    return deliveries.refresh_by_delivery(spark, lines, shared_dir(spark, "deliveries", source_key(path)))
+
+
 # ---------------------------------------------------------------- refresh chains
 
 def register_star(spark: SparkSession, path: str) -> DataFrame:

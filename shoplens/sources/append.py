@@ -49,10 +49,10 @@ def _with_parents(rows: DataFrame, table: str, store: Store, added: dict[str, Da
     return result.select(*rows.columns, linked.alias("is_linked"))
 
 
-def append_delivery(spark: SparkSession, lines: DataFrame, store: Store, target: str) -> DataFrame:
-    """Publish ``store`` with the good rows of a delivery added, and say what became of each line.
+def sorted_lines(lines: DataFrame, store: Store, folder: str) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The rows that a delivery adds to each table of ``store``, and the outcome of every data line.
 
-    ``lines`` has a ``line_id`` beside the columns of a delivery. The outcome of a data line is the first that applies:
+    ``lines`` has a ``line_id`` beside the columns of a delivery. The outcome is the first that applies:
 
     * ``unreadable``: it doesn't split or cast;
     * ``invalid``: its row breaks a column rule;
@@ -61,42 +61,49 @@ def append_delivery(spark: SparkSession, lines: DataFrame, store: Store, target:
     * ``orphan``: a reference leads to no stored row and no added one;
     * ``added``.
 
-    The six tables and the outcomes (``delivery_lines``) are published together below ``target``. They are
-    made from ``store`` anew each time, so a rerun adds nothing twice; ``store`` itself stays as it is.
+    Both results read intermediate tables that are written below ``folder``.
     """
-    store = store.replace(sessions=normalize_missing(store.sessions))
-    scratch, version = f"{target}/work", publish.new_version()
-    folder = publish.version_dir(scratch, version)
-
     def written(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+        return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    checked = written(checked_lines(lines, keep=("line_id",)), "checked")
+    unreadable = F.col("ragged") | F.col("failed_column").isNotNull()
+    outcomes = [checked.where(unreadable).select(*LINE, "table_name", F.lit("unreadable").alias("outcome"))]
+    names = {table: delivered for delivered, table in DELIVERY_TO_STORE.items()}
+    added = {}
+    for table in STORE_TABLES:  # parents come first
+        key = PRIMARY_KEYS[table]
+        broken = reduce(lambda a, b: a | b, [F.coalesce(rule, F.lit(False)) for _, rule in column_rules(table)])
+        typed = typed_rows(lines, names[table], checked, LINE).withColumn("is_invalid", broken)
+        rows = written(_distinct_rows(typed.where("not is_invalid"), store.table(table), table), f"{table}/rows")
+        new = written(_with_parents(rows.where("not clashes and not is_stored"), table, store, added),
+                      f"{table}/new")
+        added[table] = new.where("is_linked").select(*columns(table))
+        clashing = rows.where("clashes").select(key, "clashes").distinct()
+        firsts = new.select(F.col("first_line").alias("line_id"), "is_linked")
+        outcome = (F.when(F.col("is_invalid"), "invalid").when(F.col("clashes"), "conflict")
+                   .when(F.col("is_linked").isNull(), "repeated").when(F.col("is_linked"), "added")
+                   .otherwise("orphan"))
+        outcomes.append(typed.select(*LINE, key, "is_invalid").join(clashing, key, "left")
+                        .join(firsts, "line_id", "left")
+                        .select(*LINE, F.lit(names[table]).alias("table_name"), outcome.alias("outcome")))
+    return added, reduce(DataFrame.unionByName, outcomes)
+
 
+def append_delivery(spark: SparkSession, lines: DataFrame, store: Store, target: str) -> DataFrame:
+    """Publish ``store`` with the good rows of a delivery added, and say what became of each line.
+
+    ``sorted_lines`` tells the outcomes. The six tables and the outcomes (``delivery_lines``) are published
+    together below ``target``. They are made from ``store`` anew each time, so a rerun adds nothing twice;
+    ``store`` itself stays as it is.
+    """
+    store = store.replace(sessions=normalize_missing(store.sessions))
+    scratch, version = f"{target}/work", publish.new_version()
     try:
-        checked = written(checked_lines(lines, keep=("line_id",)), "checked")
-        unreadable = F.col("ragged") | F.col("failed_column").isNotNull()
-        outcomes = [checked.where(unreadable).select(*LINE, "table_name", F.lit("unreadable").alias("outcome"))]
-        names = {table: delivered for delivered, table in DELIVERY_TO_STORE.items()}
-        added = {}
-        for table in STORE_TABLES:  # parents come first
-            key = PRIMARY_KEYS[table]
-            broken = reduce(lambda a, b: a | b, [F.coalesce(rule, F.lit(False)) for _, rule in column_rules(table)])
-            typed = typed_rows(lines, names[table], checked, LINE).withColumn("is_invalid", broken)
-            rows = written(_distinct_rows(typed.where("not is_invalid"), store.table(table), table), f"{table}/rows")
-            new = written(_with_parents(rows.where("not clashes and not is_stored"), table, store, added),
-                          f"{table}/new")
-            added[table] = new.where("is_linked").select(*columns(table))
-            clashing = rows.where("clashes").select(key, "clashes").distinct()
-            firsts = new.select(F.col("first_line").alias("line_id"), "is_linked")
-            outcome = (F.when(F.col("is_invalid"), "invalid").when(F.col("clashes"), "conflict")
-                       .when(F.col("is_linked").isNull(), "repeated").when(F.col("is_linked"), "added")
-                       .otherwise("orphan"))
-            outcomes.append(typed.select(*LINE, key, "is_invalid").join(clashing, key, "left")
-                            .join(firsts, "line_id", "left")
-                            .select(*LINE, F.lit(names[table]).alias("table_name"), outcome.alias("outcome")))
+        added, outcomes = sorted_lines(lines, store, publish.version_dir(scratch, version))
         tables = {t: store.table(t).unionByName(added[t]) for t in STORE_TABLES}
-        tables["delivery_lines"] = reduce(DataFrame.unionByName, outcomes)
-        publish.publish(spark, tables, target)
+        publish.publish(spark, tables | {"delivery_lines": outcomes}, target)
     finally:
         publish.discard_version(spark, scratch, version)
     return publish.read_published(spark, target)["delivery_lines"].select(*OUTCOME)

@@ -38,9 +38,10 @@ from shoplens.schemas import (
 # consumes at least that comma.
 FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*)'
 
-ID_PATTERN = r"^-?[0-9]+$"
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-MONEY_PATTERN = r"^-?([0-9]{1,10}(\.[0-9]{0,2})?|\.[0-9]{1,2})$"
+# \z and not $, which also matches before a line break that ends the value.
+ID_PATTERN = r"^-?[0-9]+\z"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+MONEY_PATTERN = r"^-?([0-9]{1,10}(\.[0-9]{0,2})?|\.[0-9]{1,2})\z"
 FLAG_VALUES = ("0", "1", "true", "false")
 
 
