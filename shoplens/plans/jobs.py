@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.columns import month_start
 from shoplens.operators import (
-    approx, buyers, cleaning, constraints, measures, outlook, quality, reports, star,
+    approx, buyers, cleaning, constraints, measures, outlook, paths, periods, quality, reports, star,
 )
 from shoplens.plans import clean_refresh, deliveries, publish, refresh, report_model
 from shoplens.plans.workspace import shared_dir, source_key
@@ -420,6 +420,21 @@ def append_delivery(spark: SparkSession, path: str) -> DataFrame:
     return append.append_delivery(spark, _lines(spark, path), read_store(spark, path), target)
 
 
+def page_flow(spark: SparkSession, path: str) -> DataFrame:
+    return paths.page_flow(read_store(spark, path).pageviews)
+
+
+def channel_dependence(spark: SparkSession, path: str) -> DataFrame:
+    return paths.channel_dependence(fact_sessions(spark, path))
+
+
+def buyers_in_any_period(spark: SparkSession, path: str) -> DataFrame:
+    """Publish daily totals per product, and sum them up for every period of months."""
+    target = shared_dir(spark, "daily_sales", source_key(path))
+    publish.publish(spark, {"daily_sales": periods.daily_sales(fact_order_items(spark, path))}, target)
+    return periods.buyers_in_any_period(publish.read_published(spark, target)["daily_sales"])
+
+
 def refresh_star_by_delivery(spark: SparkSession, path: str) -> DataFrame:
     """Take in the export deliveries under ``path`` one after the other, keeping store and star current."""
     lines = spark.read.parquet(f"{path.rstrip('/')}/export_lines.parquet")
