@@ -210,3 +210,19 @@ def test_line_numbers_span_file_blocks(spark, scratch):
         assert bad == 0 and got.count() == 40001
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_a_line_break_after_a_value_does_not_cast(spark):
+    """Made up for the test: quoted fields that end in a carriage return or a line feed."""
+    head = "order_id,created_at,website_session_id,user_id,primary_product_id,items_purchased,price_usd,cogs_usd"
+    good = ["9", "2020-04-11 00:00:00", "5", "12", "1", "1", "5.00", "1.00"]
+    lines, want = [(0, FILES["orders"], 1, head), (1, FILES["orders"], 2, ",".join(good))], []
+    for k, column in enumerate(head.split(",")):
+        for ending in "\r", "\n":
+            bad = [*good[:k], f'"{good[k]}{ending}"', *good[k + 1:]]
+            lines.append((len(lines), FILES["orders"], len(lines) + 1, ",".join(bad)))
+            want.append((len(lines), column))
+    delivered = spark.createDataFrame(lines, LINE_SCHEMA)
+    failed = delivery.csv_cast_failures(delivered).orderBy("line_no").collect()
+    assert [(r.line_no, r.column_name) for r in failed] == want
+    assert delivery.csv_orders(delivered).count() == 1
