@@ -29,7 +29,7 @@ MIN_TEXTS = 4
 MIN_RATIO = 1.5
 MIN_SIGMAS = 3.5
 # No n-gram weighs more: it takes several, as any word has, to call a text toxic.
-MAX_WEIGHT = 1.5
+MAX_WEIGHT = 1.2
 PIECE = 1 << 17
 # Bytes of half a passage; passages overlap by half, so none cuts all insults in two.
 HALF = 1 << 11
@@ -162,6 +162,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     if not len(grams):
         return nothing._replace(intercept=float(np.log(toxic / clean)))
     weights, intercept = _logistic(_passages(sample, ratios), ratios.weights)
+    # The sample may hold a larger share of the rarer class than the labels do.
+    given = {r["label"]: r["count"] for r in marks.groupBy("label").count().collect()}
+    intercept += float(np.log(given[1] / given[0]) - np.log(toxic / clean))
     return ratios._replace(weights=weights, intercept=intercept)
 
 
