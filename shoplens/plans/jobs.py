@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.columns import month_start
 from shoplens.operators import (
-    approx, buyers, cleaning, constraints, measures, outlook, paths, periods, quality, reports, star,
+    approx, bids, buyers, cleaning, constraints, measures, outlook, paths, periods, quality, reports, star,
 )
 from shoplens.plans import clean_refresh, deliveries, publish, refresh, report_model
 from shoplens.plans.workspace import shared_dir, source_key
-from shoplens.schemas import ORDERS, PAGEVIEWS, RAW_LINES, RAW_LINES_SCHEMA, SCHEMAS
+from shoplens.schemas import ORDERS, PAGEVIEWS, RAW_LINES, RAW_LINES_SCHEMA, SCHEMAS, SESSIONS
 from shoplens.sources import append, delivery, loader
 from shoplens.sources.store import read_store
 from shoplens.streaming import rollups
@@ -502,6 +502,20 @@ def streaming_daily_sales(spark: SparkSession, path: str) -> DataFrame:
     return rollups.current_rollup(spark, output, ["order_date"], rollups.DAILY_SALES_SCHEMA)
 
 
+def live_conversion(spark: SparkSession, path: str) -> DataFrame:
+    """Stream visits, pageviews and orders together and return each day's conversion as it stands."""
+    output, checkpoint = _stream_dirs(spark, "visits", path)
+    streams = [rollups.stream_table(spark, f"{path.rstrip('/')}/{name}.parquet", SCHEMAS[name], STREAM_FILES_PER_BATCH)
+               for name in (SESSIONS, PAGEVIEWS, ORDERS)]
+    rollups.run_rollup(rollups.visit_rollup(*streams), output, checkpoint)
+    return rollups.conversion_by_day(rollups.current_rollup(spark, output, ["website_session_id"],
+                                                            rollups.VISIT_ROLLUP_SCHEMA))
+
+
+def order_likelihood(spark: SparkSession, path: str) -> DataFrame:
+    return bids.order_likelihood(fact_sessions(spark, path))
+
+
 def traffic_by_year(spark: SparkSession, path: str) -> DataFrame:
     return reports.traffic_by_year(fact_sessions(spark, path))
 

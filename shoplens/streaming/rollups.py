@@ -1,6 +1,6 @@
 """Incremental rollups with Structured Streaming.
 
-Both rollups run without a watermark: a row that arrives late, in any order
+All rollups run without a watermark: a row that arrives late, in any order
 or batch split, is still counted, because the per-key state is never
 expired. Progress and state live in a checkpoint folder, and every
 micro-batch writes its updated rows into a folder named after its batch id,
@@ -21,7 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.functions.columns import money_sum
+from shoplens.functions.columns import count_true, money_sum, nullify_marker, pct
+from shoplens.operators.measures import traffic_source
+from shoplens.schemas import MONEY_SUM
 
 
 def session_rollup(pageviews: DataFrame) -> DataFrame:
@@ -45,6 +47,41 @@ def daily_sales(orders: DataFrame) -> DataFrame:
                  money_sum("price_usd").alias("gross_revenue_usd")))
 
 
+def visit_rollup(sessions: DataFrame, pageviews: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per session: what it was, whether it saw one page or more, its orders and revenue.
+
+    The three streams meet in one aggregation by session, so they may arrive in any order and any
+    time apart. The lowest and highest pageview id tell a bounce from a longer visit: they are the
+    same if there was a single pageview, however often it is repeated.
+    """
+    session = F.struct("created_at", nullify_marker("utm_source").alias("utm_source"), "device_type")
+    rows = (sessions.select("website_session_id", session.alias("session"))
+            .unionByName(pageviews.select("website_session_id", "website_pageview_id"), allowMissingColumns=True)
+            .unionByName(orders.select("website_session_id", "order_id", "price_usd"), allowMissingColumns=True))
+    return rows.groupBy("website_session_id").agg(
+        F.max("session").alias("session"),
+        F.min("website_pageview_id").alias("first_pageview"), F.max("website_pageview_id").alias("last_pageview"),
+        F.count("order_id").alias("orders"), money_sum("price_usd").alias("gross_revenue_usd"))
+
+
+def conversion_by_day(visits: DataFrame) -> DataFrame:
+    """Conversion, bounces and revenue per session date, source and device, from a visit rollup.
+
+    Pageviews and orders whose session hasn't arrived are left out until it does.
+    """
+    has_page = F.col("first_pageview").isNotNull()
+    return (visits.where("session is not null")
+            .select("*", "session.*").groupBy(F.to_date("created_at").alias("session_date"),
+                                              traffic_source().alias("traffic_source"), "device_type")
+            .agg(F.count("*").alias("sessions"), count_true(F.col("orders") > 0).alias("converted_sessions"),
+                 count_true(has_page).alias("seen"),
+                 count_true(F.col("first_pageview") == F.col("last_pageview")).alias("bounces"),
+                 F.coalesce(F.sum("gross_revenue_usd"), F.lit(0)).cast(MONEY_SUM).alias("gross_revenue_usd"))
+            .select("session_date", "traffic_source", "device_type", "sessions", "converted_sessions",
+                    pct("converted_sessions", "sessions").alias("conversion_pct"),
+                    pct("bounces", "seen").alias("bounce_pct"), "gross_revenue_usd"))
+
+
 def stream_table(spark: SparkSession, path: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet table as a stream: a folder of files, a glob, or a single file.
@@ -100,3 +137,15 @@ DAILY_SALES_SCHEMA = T.StructType([
     T.StructField("orders", T.LongType()),
     T.StructField("gross_revenue_usd", T.DecimalType(22, 2)),
 ])
+
+VISIT_ROLLUP_SCHEMA = T.StructType([
+    T.StructField("website_session_id", T.LongType()),
+    T.StructField("session", T.StructType([
+        T.StructField("created_at", T.TimestampNTZType()),
+        T.StructField("utm_source", T.StringType()),
+        T.StructField("device_type", T.StringType())])),
+    T.StructField("first_pageview", T.LongType()),
+    T.StructField("last_pageview", T.LongType()),
+    T.StructField("orders", T.LongType()),
+    T.StructField("gross_revenue_usd", T.DecimalType(22, 2)),
+])
