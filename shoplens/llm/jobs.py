@@ -62,13 +62,13 @@ def toxic_documents(spark: SparkSession, path: str) -> DataFrame:
 
 
 def leaked_passages(spark: SparkSession, path: str) -> DataFrame:
-    """Words of every document that benchmark items hold too, and which items."""
+    """Words of every document that benchmark items hold too, which items, and the longest match with each."""
     docs = table(spark, path, "documents").select("doc_id", "text")
     found = leaks.with_leaks(docs, table(spark, path, "benchmark")).select("doc_id", "leak.*")
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
-        (F.col("n_hit") > 0).alias("contaminated"), "longest_hit")
+        (F.col("n_hit") > 0).alias("contaminated"), "longest_hit", "matches")
 
 
 def personal_data(spark: SparkSession, path: str) -> DataFrame:

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import re
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from shoplens.llm import leaks
@@ -26,6 +27,22 @@ def plain(text: str | None, items: list[tuple]) -> tuple:
     return len(words), len(hit), sorted(str(i) for i in held if i is not None)
 
 
+def longest(text: str | None, items: list[tuple]) -> dict:
+    """The longest common run of words per item id, tried from every pair of places."""
+    words, best = words_of(text), {}
+    for item, other in items:
+        w = words_of(other)
+        for i in range(len(words)):
+            for j in range(len(w)):
+                n = 0
+                while i + n < len(words) and j + n < len(w) and words[i + n] == w[j + n]:
+                    n += 1
+                if n >= min(10, len(w)):
+                    key = None if item is None else str(item)
+                    best[key] = min(best.get(key, (0, 0, 0)), (-n, i, j))
+    return {item: (-n, i, j) for item, (n, i, j) in best.items()}
+
+
 def cases() -> tuple[list, list]:
     passage = prose(99, 40)
     items = [(1, passage), (2, prose(98, 12)), (3, "Two words!"), (4, None), (5, "..."), (6, passage),
@@ -33,6 +50,7 @@ def cases() -> tuple[list, list]:
     texts = [*ODD, passage, passage.upper().replace(" ", "\n - "), prose(1, 300),
              prose(2, 50) + " " + " ".join(passage.split()[5:18]) + " " + prose(3, 60),
              " ".join(passage.split()[5:14]), "x two. words y two words", prose(98, 12) * 2,
+             passage + " " + prose(98, 12), " ".join([*passage.split()[20:], *passage.split()[:31], "the"]), "the " * 15,
              prose(97, 15), "again, twice", "w1 w2 w3 w1 w2 w3"]
     return items, texts
 
@@ -45,6 +63,9 @@ def check(spark, items, texts):
     assert got.columns == [*docs.columns, "leak"]
     for r in got.collect():
         assert (r.leak.n_words, r.leak.n_hit, r.leak["items"]) == plain(r.text, items), r.text
+        matches = {m["item"]: (m.words, m["at"], m.item_at) for m in r.leak.matches}
+        assert matches == longest(r.text, items), r.text
+        assert r.leak.longest_hit == max((n for n, _, _ in matches.values()), default=0)
 
 
 def test_hits_match_word_by_word_search(spark):
@@ -56,6 +77,15 @@ def test_benchmark_in_several_blocks(spark, monkeypatch):
     check(spark, *cases())
 
 
+def test_places_compared_in_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(leaks, "PAIRS", 3)
+    items, texts = cases()
+    bench = leaks.benchmark_suffixes(items, 10)
+    small = leaks.search_shard(pa.array(texts), bench, 10)
+    monkeypatch.undo()
+    assert (small[2] == leaks.search_shard(pa.array(texts), bench, 10)[2]).all()
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some words here")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
