@@ -2,8 +2,9 @@
 
 Every paragraph and every line of a text is compared with templates by the Dice
 coefficient of their sets of word bigrams, as a whole and in windows of each
-template's size, so a notice is found inside other text too. A likeness needs most
-of a template's bigrams, so passages without any of its longest ones are left out early.
+template's size, so a notice is found inside other text too. Templates whose size rules out the
+likeness asked for aren't compared. A likeness needs most of a template's bigrams, so
+passages without any of its longest ones are left out early.
 """
 
 from __future__ import annotations
@@ -103,20 +104,29 @@ def with_licences(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
         telling = {p for r in known for p in sorted(r["pairs"], key=len)[-int(len(r["pairs"]) * (1 - fit) + 1e-9) - 1:]}
         every = {p for r in known for p in r["pairs"]}
 
-        def closest(pairs_for) -> Column:
-            def likeness(t: Column) -> Column:
-                pairs = pairs_for(t)
-                return F.struct((F.size(F.array_intersect(pairs, t["pairs"])) * 2.0
-                                 / (F.size(F.array_distinct(pairs)) + F.size(t["pairs"]))).alias("dice"),
-                                t["name"].alias("name"))
+        def possible(n: Column, t: Column) -> Column:
+            # The likeness of n pairs with a template if the smaller of the two had all its pairs in the other.
+            return F.least(n, F.size(t["pairs"])) * 2.0 / (n + F.size(t["pairs"])) >= min_dice
 
-            return F.array_max(F.transform(literal, likeness))
+        def likeness(pairs: Column, t: Column) -> Column:
+            return F.struct((F.size(F.array_intersect(pairs, t["pairs"])) * 2.0
+                             / (F.size(F.array_distinct(pairs)) + F.size(t["pairs"]))).alias("dice"),
+                            t["name"].alias("name"))
+
+        def whole(pairs: Column) -> Column:
+            fitting = F.filter(literal, lambda t: possible(F.size(pairs), t))
+            return F.array_max(F.transform(fitting, lambda t: likeness(pairs, t)))
+
+        def window(pairs: Column, i: Column) -> Column:
+            fitting = F.filter(literal, lambda t: possible(F.least(F.size(pairs) - i + 1, F.size(t["pairs"])), t))
+            return F.array_max(F.transform(fitting, lambda t: likeness(F.slice(pairs, i, F.size(t["pairs"])), t)))
 
         def notices(pairs: Column) -> Column:
             # A window that starts with a pair of no template is no better than the next one.
             starts = F.filter(F.sequence(F.lit(1), F.size(pairs)), lambda i: F.element_at(pairs, i).isin(*every))
-            inside = F.transform(starts, lambda i: closest(lambda t: F.slice(pairs, i, F.size(t["pairs"]))))
-            return F.filter(F.concat(F.array(closest(lambda t: pairs)), inside), lambda c: c["dice"] >= min_dice)
+            return F.filter(F.concat(F.transform(F.array(F.array_distinct(pairs)), whole),
+                                     F.transform(starts, lambda i: window(pairs, i))),
+                            lambda c: c["dice"] >= min_dice)
 
         text = F.coalesce(F.col(text_col), F.lit(""))
         paragraphs = F.filter(F.split(text, r"\n[ \t\r]*\n"), lambda p: F.contains(p, F.lit("\n")))
