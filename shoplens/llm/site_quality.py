@@ -3,7 +3,8 @@
 A classifier on the form of a text gives each document its own evidence. The good
 share of a host, and of each path below it, comes from all documents there, shrunk
 toward the level above: the fewer documents and the more alike the sites, the
-stronger (empirical Bayes). Evidence and site share then make one posterior.
+stronger (empirical Bayes). Evidence and the share of the site's other documents then make
+one posterior.
 """
 
 from __future__ import annotations
@@ -96,7 +97,7 @@ def with_quality(docs: DataFrame, labels: DataFrame, levels: tuple[str, ...], id
 
     ``levels`` names the columns from host down to path. Returns ``id_col``, the levels,
     ``evidence`` (log-odds from the text alone), ``site_share`` (shrunk good share of the
-    document's path) and ``quality`` (posterior chance of being good). A null level is a
+    other documents of its path) and ``quality`` (posterior chance of being good). A null level is a
     site of its own; null texts count as empty. Repeated rows count each time.
     """
     weights = train_form(docs, labels, id_col, text_col, label_col)
@@ -111,33 +112,39 @@ def with_quality(docs: DataFrame, labels: DataFrame, levels: tuple[str, ...], id
         evidence(F.col(text_col)).alias("_evidence")), "quality").withColumn(
         "_good", 1 / (1 + F.exp(-F.col("_evidence"))))
     sites = stored(scored.groupBy(keys).agg(F.sum("_good").alias("good"), F.count("*").alias("n")), "sites")
-    total = sites.agg(F.sum("good"), F.sum("n")).first()
-    share = F.lit(float(total[0] / total[1]) if total[1] else 0.5)
-    prior = None
+    total = [float(x or 0) for x in sites.agg(F.sum("good"), F.sum("n")).first()]
+    share = F.lit(total[0] / total[1] if total[1] else 0.5)
+    prior, worths = None, []
     for depth in range(1, len(levels) + 1):
-        level = sites.groupBy(keys[:depth]).agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
+        sums = [f"good{depth}", f"n{depth}"]
+        level = sites.groupBy(keys[:depth]).agg(F.sum("good").alias(sums[0]), F.sum("n").alias(sums[1]))
         if prior is not None:
             level = level.alias("l").join(prior.alias("p"), _same(keys[:depth - 1]), "left").select(
-                *[F.col(f"l.{k}").alias(k) for k in keys[:depth]], "good", "n", F.col("p.share").alias("above"))
+                *[F.col(f"l.{k}").alias(k) for k in keys[:depth]], *sums,
+                *[f"{c}{d}" for d in range(1, depth) for c in ("good", "n")], F.col("p.share").alias("above"))
         else:
             level = level.withColumn("above", share)
-        own = F.col("good") / F.col("n")
+        good, n = map(F.col, sums)
         spread = level.agg(
-            (F.sum(F.col("above") * F.col("n")) / F.sum("n")).alias("mean"),
-            (F.sum(F.col("n") * (own - F.col("above")) ** 2) / F.sum("n")).alias("spread"),
-            (F.sum(F.col("above") * (1 - F.col("above"))) / F.sum("n")).alias("chance")).first()
-        worth = _strength(pd.Series(spread.asDict()))
-        prior = level.select(*keys[:depth], (
-            (F.col("good") + worth * F.col("above")) / (F.col("n") + worth)).alias("share"))
+            (F.sum(F.col("above") * n) / F.sum(n)).alias("mean"),
+            (F.sum(n * (good / n - F.col("above")) ** 2) / F.sum(n)).alias("spread"),
+            (F.sum(F.col("above") * (1 - F.col("above"))) / F.sum(n)).alias("chance")).first()
+        worths.append(_strength(pd.Series(spread.asDict())))
+        prior = level.withColumn("share", (good + worths[-1] * F.col("above")) / (n + worths[-1])).drop("above")
     # A host may hold a third of all documents: each path's row is given once per salt.
     salted = prior.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     joined = scored.withColumn("_salt", F.pmod(F.xxhash64("_id", "_evidence"), F.lit(SALTS)).cast("int")) \
         .alias("l").join(salted.alias("p"), _same(keys) & (F.col("l._salt") == F.col("p._salt")), "left")
-    odds = F.col("_evidence") + F.log(F.col("p.share") / (1 - F.col("p.share")))
+    # The document's own evidence is taken out of every level, since it counts by itself.
+    own = F.col("_good")
+    others = (F.lit(total[0]) - own) / (total[1] - 1) if total[1] > 1 else F.lit(0.5)
+    for depth, worth in enumerate(worths, 1):
+        others = (F.col(f"good{depth}") - own + worth * others) / (F.col(f"n{depth}") - 1 + worth)
+    others = F.greatest(F.lit(1e-9), F.least(F.lit(1 - 1e-9), others))
     return joined.select(
         F.col("_id").alias(id_col), *[F.col(f"l.{k}").alias(c) for c, k in zip(levels, keys)],
-        F.col("_evidence").alias("evidence"), F.col("p.share").alias("site_share"),
-        (1 / (1 + F.exp(-odds))).alias("quality"))
+        F.col("_evidence").alias("evidence"), others.alias("site_share")).withColumn(
+        "quality", 1 / (1 + F.exp(-F.col("evidence") - F.log(F.col("site_share") / (1 - F.col("site_share"))))))
 
 
 def _same(keys: list[str]) -> Column:
