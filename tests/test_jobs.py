@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from shoplens.operators import quality
 from shoplens.operators.quality import QualityGateError
 from shoplens.plans import jobs, publish
+from shoplens.plans.workspace import shared_dir, source_key
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -24,10 +26,15 @@ def test_streaming_job_resumes_to_the_same_state(spark):
 
 
 def test_quality_job_keeps_its_report_before_failing(spark):
+    path = data_dir("sf0.001")
+    report = jobs.quality_report(spark, path)
+    rows = report.collect()
+    assert len(rows) == 10
+    assert rows == sorted(rows, key=lambda r: (-r.issue_count, r.check_name))
+    location = shared_dir(spark, "quality", source_key(path))
     with pytest.raises(QualityGateError) as err:
-        jobs.quality_report(spark, data_dir("sf0.001")).collect()
+        quality.enforce_quality_gate(report, location)
     kept = publish.read_published(spark, err.value.report_location)["quality_report"]
-    rows = kept.collect()
-    assert len(rows) == 10
+    assert_same_rows(kept.collect(), rows)
     assert {r.check_name for r in err.value.failures} == {
         r.check_name for r in rows if r.status == "FAIL"}
