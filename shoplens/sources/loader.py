@@ -8,6 +8,7 @@ already holds rows is left alone, so a rerun after a stop never loads twice.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -29,7 +30,7 @@ QUOTED = 20
 
 
 class LoadRefused(RuntimeError):
-    """The delivery was not published; every failure is a row of the table at ``location``."""
+    """No delivery was published; every failure is a row of the table at ``location``."""
 
     def __init__(self, reason: str, failures: list[Row], total: int, location: str):
         self.reason = reason
@@ -69,15 +70,29 @@ def _refuse_any(spark: SparkSession, failures: DataFrame, reason: str, target: s
         raise LoadRefused(reason, kept.orderBy(*kept.columns[:2]).limit(QUOTED).collect(), total, location)
 
 
-def load_tables(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:
+def load_tables(spark: SparkSession, lines: DataFrame, target: str,
+                otherwise: Sequence[DataFrame] = ()) -> DataFrame:
     """Load delivered lines into the store at ``target``, all six tables or none.
 
-    Steps: skip if the target holds rows; fail on any line that does not
+    Steps: skip if the target holds rows; refuse on any line that does not
     parse or cast; write the typed tables into an unpublished version; check
     column rules, keys and references on what was written; publish. Returns
-    one row count per table. When it refuses, all failures are stored beside the
-    target and ``LoadRefused`` says where. On any error the unpublished version is removed.
+    one row count per table. The failures of a refused delivery are all stored beside
+    the target, and the next one of ``otherwise`` is offered. ``LoadRefused`` is raised
+    when all are refused and says where their failures are. On any error the unpublished
+    version is removed.
     """
+    refused = []
+    for delivery in (lines, *otherwise):
+        try:
+            return _load_delivery(spark, delivery, target)
+        except LoadRefused as refusal:
+            refused.append(refusal)
+    raise LoadRefused("; ".join(r.reason for r in refused), [row for r in refused for row in r.failures],
+                      sum(r.total for r in refused), " and ".join(r.location for r in refused))
+
+
+def _load_delivery(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:
     existing = published_store_path(spark, target)
     if existing is not None and _holds_rows(spark, existing):
         return store_row_counts(spark, existing)

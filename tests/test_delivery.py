@@ -169,6 +169,19 @@ def test_load_refuses_and_publishes_nothing(spark, scratch, extra):
     assert publish.current_version(spark, scratch) is None
 
 
+def test_the_next_delivery_is_offered_when_one_is_refused(spark, scratch):
+    bad_id = [("orders/orders-0.csv", 9, "7x,2020-01-01 00:00:00,1,10,1,1,1.00,1.00\r")]
+    orphan = [("website_pageviews/website_pageviews-0.csv", 9, "77,2020-04-10 12:00:00,404,/x")]
+    first, second, good = (spark.createDataFrame(delivery_lines(extra=e), LINE_SCHEMA) for e in (bad_id, orphan, []))
+    with pytest.raises(loader.LoadRefused) as err:
+        loader.load_tables(spark, first, scratch, [second])
+    assert err.value.total == 2 and "order_id" in str(err.value) and "website_pageviews" in str(err.value)
+    assert publish.current_version(spark, scratch) is None
+    counts = {r.table_name: r.row_count for r in loader.load_tables(spark, first, scratch, [good]).collect()}
+    assert counts == {"products": 3, "website_sessions": 4, "orders": 3, "order_items": 4,
+                      "order_item_refunds": 3, "website_pageviews": 6}
+
+
 def test_given_delivery_is_refused_for_its_bad_lines(spark, scratch):
     lines = spark.read.parquet(f"{data_dir('sf0.001')}/raw_csv_lines.parquet")
     with pytest.raises(loader.LoadRefused) as err:
