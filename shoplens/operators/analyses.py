@@ -129,15 +129,17 @@ def refunds_by_month(fact_refunds: DataFrame) -> DataFrame:
             .orderBy("refund_month"))
 
 
-def page_popularity(pageviews: DataFrame) -> DataFrame:
+def page_popularity(pageviews: DataFrame, distinct: bool = False) -> DataFrame:
     """Distinct pageviews and distinct sessions per URL, most viewed first, every URL.
 
     Copies of a pageview share its id, so distinct ids count distinct
     pageviews. Counting distinct ids per (URL, session) first and then rows
-    per URL gives both exact counts without a separate pass to remove copies.
+    per URL gives both exact counts without a separate pass to remove copies. ``distinct``
+    tells that there are none, as in the pageview fact.
     """
+    views = (F.count if distinct else F.count_distinct)("website_pageview_id")
     per_session = (pageviews.groupBy("pageview_url", "website_session_id")
-                   .agg(F.count_distinct("website_pageview_id").alias("views")))
+                   .agg(views.alias("views")))
     return (per_session.groupBy("pageview_url")
             .agg(F.sum("views").cast("bigint").alias("pageviews"),
                  F.count(F.lit(1)).alias("sessions"))

@@ -53,6 +53,19 @@ def test_refused_load_skips_everything(spark, scratch):
     assert publish.current_version(spark, f"{scratch}/store") is None
 
 
+def test_pageview_copies_are_moved_once_and_count_once(spark, scratch):
+    shop = hand_store(spark)
+    copied = shop.replace(pageviews=shop.pageviews.union(shop.pageviews))
+    plan = star.fact_pageviews(refresh.pageviews_by_month(copied.pageviews))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    refresh.refresh_reports(spark, copied, f"{scratch}/star", f"{scratch}/reports")
+    published = publish.read_published(spark, f"{scratch}/star")
+    for name, table in star.build_star(shop).items():
+        assert_same_rows(published[name].select(table.columns).collect(), table.collect())
+    assert_same_rows(publish.read_published(spark, f"{scratch}/reports")["page_popularity"].collect(),
+                     analyses.page_popularity(copied.pageviews).collect())
+
+
 def test_refresh_reports_replaces_on_rerun(spark, scratch):
     shop = hand_store(spark)
     first = {r.output_name: r.row_count for r in refresh.refresh_reports(
