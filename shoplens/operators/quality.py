@@ -160,12 +160,12 @@ CHECKED_ROWS = {
 }
 
 
-def faulty_rows(store: Store) -> DataFrame:
-    """Every row that a check counts: ``table_name``, ``row_id`` (its key) and ``check_name``."""
+def faulty_rows(store: Store, checks: dict = CHECKED_ROWS) -> DataFrame:
+    """Every row that one of ``checks`` counts: ``table_name``, ``row_id`` (its key) and ``check_name``."""
     return reduce(DataFrame.unionByName, [
         rows(store).where("faulty").select(F.lit(table).alias("table_name"), "row_id",
                                            F.lit(name).alias("check_name"))
-        for name, tables in CHECKED_ROWS.items() for table, rows in tables.items()])
+        for name, tables in checks.items() for table, rows in tables.items()])
 
 
 def _issue_count(store: Store, name: str) -> DataFrame:

@@ -5,13 +5,13 @@ from __future__ import annotations
 from shoplens.operators import quality
 from shoplens.plans import clean_refresh, publish, report_model
 from shoplens.schemas import ORDERS, SESSIONS
-from shoplens.sources.store import read_store
+from shoplens.sources.store import read_store, store_of
 from tests.fixture import changed, hand_store, without
 
 
 def test_faults_leave_with_what_hangs_on_them(spark, scratch):
     shop = hand_store(spark, without(SESSIONS, 1))
-    shop = shop.replace(refunds=shop.refunds.union(shop.refunds))  # copies count once
+    shop = store_of({name: rows.union(rows) for name, rows in shop.tables().items()})  # copies count once
     removed = clean_refresh.refresh_from_clean_rows(spark, shop, scratch).collect()
     assert {tuple(r) for r in removed} == {
         ("shop_orders", 1, quality.ORDER_LINKS, 1),
@@ -20,6 +20,8 @@ def test_faults_leave_with_what_hangs_on_them(spark, scratch):
         ("order_item_refunds", 1, quality.REFUND_LINKS, 2), ("order_item_refunds", 2, quality.REFUND_LINKS, 2)}
     assert len(removed) == 7
     assert spark.table("clean_fact_orders").count() == 2 == spark.table("clean_shop_orders").count()
+    assert spark.table("clean_website_sessions").count() == 3 == spark.table("clean_fact_sessions").count()
+    assert spark.table("clean_website_pageviews").count() == 4 == spark.table("clean_fact_pageviews").count()
     assert len(publish.read_published(spark, f"{scratch}/reports")) == 28
     version, _ = publish.current_version(spark, f"{scratch}/store")
     clean = read_store(spark, publish.version_dir(f"{scratch}/store", version))
