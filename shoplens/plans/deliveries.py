@@ -4,7 +4,8 @@ A version is a list of folders, so versions share all that is equal between them
 delivery writes
 
 * one folder per store table, with its added rows alone;
-* one folder per month of a star table in which a row is new or has changed.
+* one folder per month of a star table in which a row is new or has changed. It replaces the month's
+  earlier folder, except in tables whose rows never change: there it holds the new rows alone.
 
 Changes are followed by their keys. A late refund changes its order and its item, a late order or
 pageview its session, a late session its user. Rows of the store refer only to rows that came
@@ -33,10 +34,12 @@ STAR_KEYS = {"dim_date": "calendar_date", "dim_product": "product_id", "dim_user
              "fact_pageviews": "website_pageview_id"}
 STAR_DATES = {"dim_date": "calendar_date", "dim_product": "product_created_at",
               "dim_user": "first_observed_session_at", **SLICE_DATES}
+# Rows of these tables hang only on store rows that came with them or before, so they never change.
+UNCHANGING = ("dim_product", "fact_refunds", "fact_pageviews")
 REFRESHED = "delivery_no int, view_name string, new_rows bigint, changed_rows bigint, row_count bigint"
 NOTHING = {"tables": [], "folders": {}, "deliveries": {}}
 
-# Folders of a table by month, or by version for store tables.
+# Folders of a table by month, by version for store tables, or by both for unchanging star tables.
 Folders = dict[str, dict[str, str]]
 
 
@@ -55,6 +58,11 @@ def read_current(spark: SparkSession, target: str) -> dict[str, DataFrame]:
     return {name: spark.read.parquet(*parts.values()) for name, parts in _state(spark, target)["folders"].items() if parts}
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _changed_keys(new: Store) -> dict[str, DataFrame]:
     """Keys of older orders, items and sessions that new rows refer to."""
     sessions = new.pageviews.select("website_session_id").union(new.orders.select("website_session_id"))
@@ -63,12 +71,13 @@ def _changed_keys(new: Store) -> dict[str, DataFrame]:
                                    ("website_session_id", sessions, new.sessions))}
 
 
-def star_rows_to_refresh(old: Store, new: Store, published: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def star_rows_to_refresh(old: Store, new: Store, published: dict[str, DataFrame],
+                         late: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The star's rows for all keys that new rows of the store add or may change, by star table.
 
     They are built by the star's own operators, from the part of the store that these keys need.
+    ``late`` has the keys of ``_changed_keys``. No key comes twice in the store, so pageviews have no copies.
     """
-    late = _changed_keys(new)
     whole = store_of({t: old.table(t).unionByName(new.table(t)) for t in STORE_TABLES})
 
     def with_late(name: str, key: str) -> DataFrame:
@@ -93,15 +102,29 @@ def star_rows_to_refresh(old: Store, new: Store, published: dict[str, DataFrame]
         "fact_order_items": star.fact_order_items(whole.replace(
             items=with_late("items", "order_item_id"), refunds=with_late("refunds", "order_item_id"))),
         "fact_refunds": star.fact_refunds(whole.replace(refunds=new.refunds)),
-        "fact_sessions": star.fact_sessions(by_session),
-        "fact_pageviews": star.fact_pageviews(new.pageviews),
+        "fact_sessions": star.fact_sessions(by_session, by_session.pageviews),
+        "fact_pageviews": star.fact_pageviews(new.pageviews, distinct=True),
     }
 
 
+def _write_months(rows: DataFrame, name: str, folder: str) -> dict[str, int]:
+    """Write rows of a star table below ``folder``, a folder per month; returns the rows of each month."""
+    rows = rows.withColumn("month", F.trunc(STAR_DATES[name], "month").cast("string"))
+    (rows.hint("rebalance", F.col("month")).sortWithinPartitions("month", STAR_DATES[name])
+     .write.partitionBy("month").parquet(f"{folder}/{name}"))
+    written = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
+    return {r["month"]: r["count"] for r in written.groupBy("month").count().collect()}
+
+
 def _refresh_table(spark: SparkSession, name: str, rows: DataFrame, folders: dict[str, str], folder: str,
                    work: str) -> tuple[dict[str, str], int, int]:
     """Write the months of a star table in which ``rows`` are new or differ; returns the table's folders
     by month, and how many rows are new and how many changed."""
+    if name in UNCHANGING or not folders:  # all rows are new
+        counts = _write_months(rows, name, folder)
+        version = f" {folder.rsplit('/', 1)[-1]}" if name in UNCHANGING else ""
+        return folders | {f"{m}{version}": f"{folder}/{name}/month={m}" for m in counts}, sum(counts.values()), 0
+
     key, month = STAR_KEYS[name], F.trunc(STAR_DATES[name], "month").cast("string")
     values = [c for c in rows.columns if c != key]
 
@@ -109,23 +132,19 @@ def _refresh_table(spark: SparkSession, name: str, rows: DataFrame, folders: dic
         own = [folders[m] for m in months if m in folders]
         return spark.read.schema(rows.schema).parquet(*own) if own else spark.createDataFrame([], rows.schema)
 
-    rows.withColumn("month", month).write.parquet(f"{work}/{name}/rows")
-    found = spark.read.parquet(f"{work}/{name}/rows")
+    found = _written(rows.withColumn("month", month), f"{work}/{name}/rows")
     # Only a user's row can move to another month, when an earlier session of theirs arrives late.
     months = folders if name == "dim_user" else [r.month for r in found.select("month").distinct().collect()]
     before = stored(months).select(key, month.alias("old_month"), F.struct(*values).alias("before"))
-    (found.join(before, key, "left")
-     .where(F.col("before").isNull() | ~F.struct(*values).eqNullSafe(F.col("before")))
-     .drop("before").write.parquet(f"{work}/{name}/changes"))
-    changes = spark.read.parquet(f"{work}/{name}/changes")
+    changes = _written(found.join(before, key, "left")
+                       .where(F.col("before").isNull() | ~F.struct(*values).eqNullSafe(F.col("before")))
+                       .drop("before"), f"{work}/{name}/changes")
     counts = changes.groupBy("month", "old_month").count().collect()  # a row per month, two for users
     touched = {m for r in counts for m in (r["month"], r["old_month"]) if m}
     if not touched:
         return folders, 0, 0
-    kept = stored(touched).join(changes.select(key), key, "left_anti").withColumn("month", month)
-    (kept.unionByName(changes.select(*rows.columns, "month")).hint("rebalance", F.col("month"))
-     .sortWithinPartitions("month", STAR_DATES[name]).write.partitionBy("month").parquet(f"{folder}/{name}"))
-    left = {r["month"] for r in kept.select("month").distinct().collect()} | {r["month"] for r in counts}
+    kept = stored(touched).join(changes.select(key), key, "left_anti").select(*rows.columns)
+    left = _write_months(kept.unionByName(changes.select(*rows.columns)), name, folder)
     new = sum(r["count"] for r in counts if r["old_month"] is None)
     return ({m: f for m, f in folders.items() if m not in touched}
             | {m: f"{folder}/{name}/month={m}" for m in left}), new, sum(r["count"] for r in counts) - new
@@ -154,8 +173,11 @@ def take_in(spark: SparkSession, lines: DataFrame, delivery: int, target: str) -
 
         publish.side_by_side(write, {**added, "delivery_lines": outcomes.withColumn("delivery_no", F.lit(delivery))}.items())
         new = read_store_of(spark, {t: {version: folders[t][version]} for t in STORE_TABLES})
-        published = {name: spark.read.parquet(*folders[name].values()) for name in STAR_KEYS if folders.get(name)}
-        rows = star_rows_to_refresh(old, new, published)
+        published = {name: spark.read.parquet(*folders[name].values()) for name in ("dim_date", "dim_user") if folders.get(name)}
+        # Written, since their size then tells whether the older store has to be moved to meet them.
+        late = _changed_keys(new)
+        late = dict(zip(late, publish.side_by_side(lambda key: _written(late[key], f"{work}/late/{key}"), list(late))))
+        rows = star_rows_to_refresh(old, new, published, late)
         done = dict(zip(STAR_KEYS, publish.side_by_side(
             lambda name: _refresh_table(spark, name, rows[name], folders.get(name, {}), folder, work), STAR_KEYS)))
         last = {name: count for *_, name, _, _, count in sorted(sum(state["deliveries"].values(), []))}

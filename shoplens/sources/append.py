@@ -11,42 +11,43 @@ from shoplens.operators.cleaning import normalize_missing
 from shoplens.operators.constraints import column_rules
 from shoplens.plans import publish
 from shoplens.schemas import DELIVERY_TO_STORE, FOREIGN_KEYS, PRIMARY_KEYS, STORE_TABLES, columns
-from shoplens.sources.delivery import checked_lines, typed_rows
+from shoplens.sources.delivery import checked_lines, header_widths, lines_of, typed_columns
 from shoplens.sources.store import Store
 
 LINE = ("line_id", "file_name", "line_no")
 OUTCOME = (*LINE, "table_name", "outcome")
+VALID = "not is_unreadable and not is_invalid"
+# The delivered name of each store table.
+DELIVERED = {table: delivered for delivered, table in DELIVERY_TO_STORE.items()}
 
 
-def _distinct_rows(valid: DataFrame, stored: DataFrame, table: str) -> DataFrame:
-    """The delivered rows, equal ones once, beside the stored rows of their keys.
+def _typed_lines(lines: DataFrame, widths: DataFrame, table: str) -> DataFrame:
+    """The data lines of ``table`` with their values, and whether they are unreadable or invalid."""
+    checked = checked_lines(lines, (DELIVERED[table],), keep=("line_id",), widths=widths)
+    broken = reduce(lambda a, b: a | b, [F.coalesce(rule, F.lit(False)) for _, rule in column_rules(table)])
+    return (checked.select(*LINE, (F.col("ragged") | F.col("failed_column").isNotNull()).alias("is_unreadable"),
+                           *typed_columns(table))
+            .where(F.col("is_unreadable").isNotNull()).withColumn("is_invalid", broken))
 
-    ``first_line`` is the lowest line with the row, ``is_stored`` tells whether the store has it, and
-    ``clashes`` whether its key also occurs with other values.
-    """
-    key, cols = PRIMARY_KEYS[table], columns(table)
-    same_keys = stored.join(valid.select(key).distinct(), key, "left_semi").select(*cols)
-    rows = (valid.select("line_id", *cols).unionByName(same_keys, allowMissingColumns=True)
-            .groupBy(*cols).agg(F.min("line_id").alias("first_line"),
-                                F.bool_or(F.col("line_id").isNull()).alias("is_stored")))
-    clashing = rows.groupBy(key).agg((F.count("*") > 1).alias("clashes"))
-    return rows.join(clashing, key)
+
+def _doubtful_keys(valid: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Keys of ``valid`` that several lines have, or the store. Only keys are moved to find them."""
+    repeated = valid.groupBy(key).count().where("count > 1").select(key)
+    return repeated.union(stored.select(key).join(valid.select(key), key, "left_semi")).distinct()
 
 
-def _with_parents(rows: DataFrame, table: str, store: Store, added: dict[str, DataFrame]) -> DataFrame:
-    """``rows`` with ``is_linked``: each reference leads to a stored row or an added one.
+def _settled_keys(valid: DataFrame, stored: DataFrame, doubtful: DataFrame, table: str) -> DataFrame:
+    """What the lines and stored rows of each doubtful key come to.
 
-    References are looked up once per value, and only those that lead nowhere, usually few, meet the rows.
+    ``clashes`` tells whether they differ. If not, ``row`` is their common row, ``first_line`` the
+    lowest line with it, and ``is_stored`` whether the store has it.
     """
-    linked, result = F.lit(True), rows
-    for child, column, parent in FOREIGN_KEYS:
-        if child == table:
-            key = F.col(PRIMARY_KEYS[parent]).alias(column)
-            lost = (rows.select(column).distinct().join(store.table(parent).select(key), column, "left_anti")
-                    .join(added[parent].select(key), column, "left_anti"))
-            result = result.join(lost.withColumn(f"_{column}", F.lit(True)), column, "left")
-            linked &= F.col(f"_{column}").isNull()
-    return result.select(*rows.columns, linked.alias("is_linked"))
+    key, row = PRIMARY_KEYS[table], F.struct(*columns(table))
+    rows = (valid.select("line_id", *columns(table)).unionByName(stored.select(*columns(table)), allowMissingColumns=True)
+            .join(doubtful, key, "left_semi"))
+    return (rows.groupBy(key).agg(F.min(row).alias("least"), F.max(row).alias("row"), F.min("line_id").alias("first_line"),
+                                  F.bool_or(F.col("line_id").isNull()).alias("is_stored"))
+            .select(key, (F.col("least") != F.col("row")).alias("clashes"), "row", "first_line", "is_stored"))
 
 
 def sorted_lines(lines: DataFrame, store: Store, folder: str) -> tuple[dict[str, DataFrame], DataFrame]:
@@ -61,33 +62,46 @@ def sorted_lines(lines: DataFrame, store: Store, folder: str) -> tuple[dict[str,
     * ``orphan``: a reference leads to no stored row and no added one;
     * ``added``.
 
-    Both results read intermediate tables that are written below ``folder``.
+    Both results read intermediate tables that are written below ``folder``: the width of each file's header, the
+    typed lines, the keys that occur more than once, and the references that lead nowhere. All but the typed lines
+    are usually small, and as written tables known to be so, so that most lines get their outcome where they are.
     """
     def written(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
         return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}")
 
-    checked = written(checked_lines(lines, keep=("line_id",)), "checked")
-    unreadable = F.col("ragged") | F.col("failed_column").isNotNull()
-    outcomes = [checked.where(unreadable).select(*LINE, "table_name", F.lit("unreadable").alias("outcome"))]
-    names = {table: delivered for delivered, table in DELIVERY_TO_STORE.items()}
-    added = {}
+    def settle(table: str) -> tuple[DataFrame, DataFrame]:
+        typed = written(_typed_lines(lines, widths, table), f"{table}/typed")
+        valid, stored = typed.where(VALID), store.table(table)
+        doubtful = written(_doubtful_keys(valid, stored, PRIMARY_KEYS[table]), f"{table}/doubtful")
+        return typed, written(_settled_keys(valid, stored, doubtful, table), f"{table}/settled")
+
+    widths = written(header_widths(lines_of(lines)), "widths")
+    settled_tables = dict(zip(STORE_TABLES, publish.side_by_side(settle, STORE_TABLES)))
+    added, outcomes = {}, []
     for table in STORE_TABLES:  # parents come first
-        key = PRIMARY_KEYS[table]
-        broken = reduce(lambda a, b: a | b, [F.coalesce(rule, F.lit(False)) for _, rule in column_rules(table)])
-        typed = typed_rows(lines, names[table], checked, LINE).withColumn("is_invalid", broken)
-        rows = written(_distinct_rows(typed.where("not is_invalid"), store.table(table), table), f"{table}/rows")
-        new = written(_with_parents(rows.where("not clashes and not is_stored"), table, store, added),
-                      f"{table}/new")
-        added[table] = new.where("is_linked").select(*columns(table))
-        clashing = rows.where("clashes").select(key, "clashes").distinct()
-        firsts = new.select(F.col("first_line").alias("line_id"), "is_linked")
-        outcome = (F.when(F.col("is_invalid"), "invalid").when(F.col("clashes"), "conflict")
-                   .when(F.col("is_linked").isNull(), "repeated").when(F.col("is_linked"), "added")
-                   .otherwise("orphan"))
-        outcomes.append(typed.select(*LINE, key, "is_invalid").join(clashing, key, "left")
-                        .join(firsts, "line_id", "left")
-                        .select(*LINE, F.lit(names[table]).alias("table_name"), outcome.alias("outcome")))
+        key, (typed, settled) = PRIMARY_KEYS[table], settled_tables[table]
+        rows = (typed.where(VALID).join(settled, key, "left_anti").select(*columns(table))
+                .unionByName(settled.where("not clashes and not is_stored").select("row.*")))
+
+        def lost(reference: tuple[str, str]) -> DataFrame:
+            column, parent = reference
+            known = store.table(parent).select(PRIMARY_KEYS[parent]).union(added[parent].select(PRIMARY_KEYS[parent]))
+            return written(rows.select(column).distinct().join(known.toDF(column), column, "left_anti"),
+                           f"{table}/lost_{column}")
+
+        references = [(column, parent) for child, column, parent in FOREIGN_KEYS if child == table]
+        is_orphan, lines_of_table = F.lit(False), typed.join(settled.drop("row"), key, "left")
+        for (column, _), values in zip(references, publish.side_by_side(lost, references)):
+            rows = rows.join(values, column, "left_anti")
+            lines_of_table = lines_of_table.join(values.withColumn(f"_{column}", F.lit(True)), column, "left")
+            is_orphan |= F.col(f"_{column}").isNotNull()
+        added[table] = rows.select(*columns(table))
+        outcome = (F.when(F.col("is_unreadable"), "unreadable").when(F.col("is_invalid"), "invalid")
+                   .when(F.col("clashes"), "conflict")
+                   .when(F.col("is_stored") | (F.col("line_id") > F.col("first_line")), "repeated")
+                   .when(is_orphan, "orphan").otherwise("added"))
+        outcomes.append(lines_of_table.select(*LINE, F.lit(DELIVERED[table]).alias("table_name"), outcome.alias("outcome")))
     return added, reduce(DataFrame.unionByName, outcomes)
 
 

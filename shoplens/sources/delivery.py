@@ -130,15 +130,17 @@ def lines_of(lines: DataFrame, tables=DELIVERY_TABLES) -> DataFrame:
     return lines.where(keep)
 
 
-def checked_lines(lines: DataFrame, tables=DELIVERY_TABLES, keep: tuple[str, ...] = ()) -> DataFrame:
+def checked_lines(lines: DataFrame, tables=DELIVERY_TABLES, keep: tuple[str, ...] = (),
+                  widths: DataFrame | None = None) -> DataFrame:
     """Data lines of the given tables, split, with ``ragged`` and ``failed_column``.
 
     One pass over the lines checks every table: the rules of a line's table
-    are picked by a CASE on its table name. Header widths are one row per file.
+    are picked by a CASE on its table name. Header widths are one row per file;
+    ``widths`` may pass them when they have been written before.
     """
     lines = lines_of(lines, tables)
     raw = (read_raw_csv(lines, keep).where(F.col("table_name").isin(*tables))
-           .join(header_widths(lines), "file_name", "left"))
+           .join(header_widths(lines) if widths is None else widths, "file_name", "left"))
     ragged = F.size("fields") != F.coalesce(F.col("header_width"), F.lit(-1))
     failed = None
     for t in tables:
@@ -161,21 +163,23 @@ def csv_cast_failures(lines: DataFrame, checked: DataFrame | None = None) -> Dat
                     F.col("failed_column").alias("column_name")))
 
 
-def typed_rows(lines: DataFrame, delivery_table: str, checked: DataFrame | None = None,
-               keep: tuple[str, ...] = ()) -> DataFrame:
+def typed_columns(table: str) -> list[Column]:
+    """The declared columns of ``table``, cast from the fields of a line; null where a field does not cast."""
+    return [_cast_rule(f, text)[1].cast(f.dataType).alias(f.name) for f, text in _fields_of(table)]
+
+
+def typed_rows(lines: DataFrame, delivery_table: str, checked: DataFrame | None = None) -> DataFrame:
     """Typed rows of one delivered table; lines that fail to parse or cast are left out.
 
     Marketing columns of sessions come out with missing markers as null.
     Repeated lines give repeated rows. ``checked`` may pass the output of
-    ``checked_lines`` when several tables are cast from one checked delivery; ``keep``
-    names columns of it that come before the declared ones.
+    ``checked_lines`` when several tables are cast from one checked delivery.
     """
     table = DELIVERY_TO_STORE[delivery_table]
     checked = checked_lines(lines, (delivery_table,)) if checked is None else checked
     good = checked.where((F.col("table_name") == delivery_table) & ~F.col("ragged")
                          & F.col("failed_column").isNull())
-    return good.select(*keep, *[_cast_rule(f, text)[1].cast(f.dataType).alias(f.name)
-                                for f, text in _fields_of(table)])
+    return good.select(*typed_columns(table))
 
 
 def csv_products(lines: DataFrame) -> DataFrame:
